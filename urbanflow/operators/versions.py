@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 
 def current_versions(df: DataFrame, key: str = "trip_id", order: str = "received_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+    """One row per ``key``: the values of the row with the greatest ``order``.
 
-    Rows tied on (key, order) are identical in the ride feed; ``max`` over a
-    struct led by ``order`` still picks one deterministically.
+    Each column is its own ``max_by`` aggregate, so columns that later steps
+    do not use are pruned down to the scan, and fixed-width columns keep the
+    hash aggregation path.  Rows tied on (key, order) must be copies of each
+    other, as they are in the ride feed; otherwise a tie could mix values of
+    the tied rows.
     """
-    others = [c for c in df.columns if c not in (key, order)]
-    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_v")
-    return df.groupBy(key).agg(latest).select(
-        *[F.col(key) if c == key else F.col("_v")[c].alias(c) for c in df.columns]
-    )
+    aggs = [F.max(order).alias(order) if c == order else F.max_by(c, order).alias(c)
+            for c in df.columns if c != key]
+    return df.groupBy(key).agg(*aggs).select(*df.columns)
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:
