@@ -60,3 +60,11 @@ def test_object_inventory_lists_files(spark, root_odd):
     got = {r["key"]: r["size_bytes"] for r in quality.object_inventory(spark, root_odd).collect()}
     want = {f: os.path.getsize(os.path.join(root_odd, f)) for f in os.listdir(root_odd)}
     assert got == want
+
+
+def test_trend_forecast_covers_the_last_week(spark, root_small):
+    f = series.demand_trend_forecast(spark, root_small).toPandas()
+    assert sorted(f["horizon"]) == list(range(1, 169))
+    assert ((f["lower"] <= f["forecast"]) & (f["forecast"] <= f["upper"])).all()
+    last = series.hourly_series(series.current_rides(spark, root_small)).agg({"hour": "max"}).first()[0]
+    assert f["hour"].max().to_pydatetime() == last

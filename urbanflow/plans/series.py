@@ -100,3 +100,71 @@ def demand_decomposition(spark: SparkSession, root: str) -> DataFrame:
     persist_result(parts.groupBy(weekday0("hour").alias("weekday")).agg(
         F.avg("rides").alias("mean_rides"), F.avg("adjusted").alias("mean_adjusted")), "demand_weekday_means")
     return parts
+
+
+FOURIER_ORDER = 3
+
+
+def _regressors(series: DataFrame, weather: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Trend, daily and weekly Fourier terms and weather for each hour of the series."""
+    import math
+
+    cols = {"trend": F.col("t").cast("double")}
+    hod = F.hour("hour").cast("double")
+    how = (F.weekday(F.to_date("hour")) * 24 + F.hour("hour")).cast("double")
+    for k in range(1, FOURIER_ORDER + 1):
+        cols[f"day_sin_{k}"] = F.sin(F.lit(2 * math.pi * k / 24) * hod)
+        cols[f"day_cos_{k}"] = F.cos(F.lit(2 * math.pi * k / 24) * hod)
+        cols[f"week_sin_{k}"] = F.sin(F.lit(2 * math.pi * k / 168) * how)
+        cols[f"week_cos_{k}"] = F.cos(F.lit(2 * math.pi * k / 168) * how)
+    out = series.join(F.broadcast(weather), "hour", "left").withColumns(cols)
+    return out, [*cols, "temp", "prcp"]
+
+
+def _fit_predict(data: DataFrame, names: list[str], origin: int, horizon: int):
+    """Fit on hours before ``origin``; predict the next ``horizon`` hours with a 95% interval."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    past = data.where(F.col("t") < origin)
+    means = past.agg(F.avg("temp").alias("temp"), F.avg("prcp").alias("prcp")).first()
+    filled = data.fillna({"temp": float(means["temp"] or 0.0), "prcp": float(means["prcp"] or 0.0)})
+    vec = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
+    model = LinearRegression(featuresCol="features", labelCol="x").fit(vec.where(F.col("t") < origin))
+    sigma = model.summary.rootMeanSquaredError
+    ahead = vec.where((F.col("t") >= origin) & (F.col("t") < origin + horizon))
+    return model.transform(ahead).select(
+        "hour", (F.col("t") - origin + 1).cast("int").alias("horizon"), F.col("x").alias("actual"),
+        F.col("prediction").alias("forecast"), (F.col("prediction") - 1.96 * sigma).alias("lower"),
+        (F.col("prediction") + 1.96 * sigma).alias("upper"))
+
+
+def demand_trend_forecast(spark: SparkSession, root: str, horizon: int = 168, origins: int = 4) -> DataFrame:
+    """Forecast of the city-wide hourly ride count over the last ``horizon`` hours.
+
+    Linear regression on trend, daily and weekly Fourier terms, temperature and
+    precipitation, with 95% intervals from the training residual spread.
+    Rolling-origin errors (``origins`` forecasts, each ``horizon`` hours apart,
+    ending at the last hour) are written per horizon beside the result.
+    """
+    from urbanflow.plans.weather import city_weather
+
+    s = hourly_series(current_rides(spark, root))
+    data, names = _regressors(s, city_weather(spark, root).select("hour", "temp", "prcp"))
+    data = data.checkpoint()
+    n = data.agg(F.max("t")).first()[0] + 1
+    runs = []
+    for i in range(origins):
+        origin = n - horizon * (i + 1)
+        if origin <= horizon:
+            break
+        runs.append(_fit_predict(data, names, origin, horizon).withColumn("origin", F.lit(i)))
+    allruns = runs[0]
+    for r in runs[1:]:
+        allruns = allruns.unionByName(r)
+    err = F.col("forecast") - F.col("actual")
+    persist_result(allruns.groupBy("horizon").agg(
+        F.count(F.lit(1)).alias("origins"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")).alias("coverage")),
+        "demand_forecast_horizon_errors")
+    return runs[0]
