@@ -263,9 +263,14 @@ def outflow_panel(b: DataFrame, stations: DataFrame, weather: DataFrame) -> Data
     # following frame would be re-evaluated for every row.
     back = Window.partitionBy("station_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
     fill = lambda c: F.coalesce(F.last(c, True).over(fwd), F.last(c, True).over(back))
-    ma = lambda n: F.avg("outflow").over(w.rowsBetween(1 - n, 0))
+    # Trailing means from one running sum: (sum to this hour - sum to n hours
+    # earlier) / rows in the frame.  Integer sums keep this exact and linear in
+    # the rows, where a sliding frame re-aggregates every row's n values.
+    ma = lambda n: ((F.col("_cs") - F.coalesce(F.lag("_cs", n).over(w), F.lit(0)))
+                    / F.least(F.col("_rn"), F.lit(n)))
     p = p.select("station_id", "hour", F.coalesce("outflow", F.lit(0)).cast("bigint").alias("outflow"),
                  "user_type", "model")
+    p = p.select("*", F.sum("outflow").over(fwd).alias("_cs"), F.row_number().over(w).alias("_rn"))
     p = p.select("station_id", "hour", "outflow", fill("user_type").alias("user_type"), fill("model").alias("model"),
                  ma(3).alias("ma_3"), ma(24).alias("ma_24"), ma(168).alias("ma_168"))
     h = F.col("hour")
