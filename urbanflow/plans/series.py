@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.time import floor_hour, weekday0
 from urbanflow.plans.rides import current_rides
+from urbanflow.session import cut_lineage
 from urbanflow.sources.tables import persist_result
 
 
@@ -151,7 +152,7 @@ def demand_trend_forecast(spark: SparkSession, root: str, horizon: int = 168, or
 
     s = hourly_series(current_rides(spark, root))
     data, names = _regressors(s, city_weather(spark, root).select("hour", "temp", "prcp"))
-    data = data.checkpoint()
+    data = cut_lineage(data)
     n = data.agg(F.max("t")).first()[0] + 1
     runs = []
     for i in range(origins):

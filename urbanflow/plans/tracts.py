@@ -18,7 +18,7 @@ from urbanflow.operators.learning import assemble, importance_table, regression_
 from urbanflow.plans.bikes import tract_hour_demand_of
 from urbanflow.plans.demand import calendar
 from urbanflow.plans.weather import city_weather
-from urbanflow.session import run_dir
+from urbanflow.session import cut_lineage, run_dir
 from urbanflow.sources.tables import persist_result
 
 TOP_TRACTS = 5
@@ -100,7 +100,7 @@ def tract_demand_forecast_boosted(spark: SparkSession, root: str) -> DataFrame:
     importance ranking are saved under the shared work root.
     """
     feats = busiest_tract_features(spark, root).where(F.col("lag_24").isNotNull())
-    feats = feats.checkpoint()
+    feats = cut_lineage(feats)
     folder = run_dir(spark, "tract_boosted")
     tracts = [r["tract_id"] for r in feats.select("tract_id").distinct().orderBy("tract_id").collect()]
     results = []
