@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import decontaminate, line_dedup, packing, quality_rules
+from urbanflow.llm import decontaminate, jaccard_join, line_dedup, packing, quality_rules
 from urbanflow.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096 tokens."""
     return packing.pack(read_table(spark, root, "documents"), keep_ids=False)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicate texts that every document belongs to."""
+    groups = jaccard_join.near_duplicate_groups(read_table(spark, root, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), "copies")

@@ -25,7 +25,7 @@ MIN_GROUP = 200
 #: Interquartile ranges above the upper quartile that a text may lie.
 FENCE = 4.0
 #: Least interquartile range that is assumed for each measure, in its own unit.
-MEASURES = {"symbol_share": 0.02, "capital_share": 0.05, "duplicate_line_share": 0.05, "repeated_share": 0.05,
+MEASURES = {"symbol_share": 0.02, "capital_share": 0.05, "duplicate_line_share": 0.05, "repeated_share": 0.1,
             "word_length": 1.0}
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
