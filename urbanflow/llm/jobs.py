@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import decontaminate, jaccard_join, line_dedup, packing, quality_rules
+from urbanflow.llm import chat, decontaminate, jaccard_join, language_model, line_dedup, main_text, packing, quality_classifier, quality_rules, toxicity
 from urbanflow.sources.tables import read_table
 
 
@@ -48,3 +48,37 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicate texts that every document belongs to."""
     groups = jaccard_join.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), "copies")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a text is toxic, from a chain that first judges whether it is unusable at all."""
+    docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("unusable"), "toxic")
+    return toxicity.score_toxicity(docs, labels, ["unusable", "toxic"]).select(
+        "doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("score"), F.col("unusable").alias("unusable_score"))
+
+
+def maximal_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Rendered conversations, each logged one only in its longest form."""
+    return chat.render(read_table(spark, root, "conversations"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of good quality for every document; a quarter of the ids is held out from fitting."""
+    docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return quality_classifier.score_quality(docs, labels.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = main_text.extract_main_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under the attention model and a word-count baseline; a seventh of the ids is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scores.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
