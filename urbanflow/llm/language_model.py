@@ -236,7 +236,7 @@ def subword_counts(counts: DataFrame, path: str, size: int) -> tuple[np.ndarray,
         coder = encoder(path)
         for batch in batches:
             words, times = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            coded = [np.frombuffer(coder.encode(w), "<u4") for w in words]
+            coded = [np.frombuffer(i, "<u4") for i in coder.encode(words)]
             ids, lengths = np.concatenate(coded).astype(np.int64), np.array([len(i) for i in coded])
             repeated, ends = np.repeat(times, lengths), np.cumsum(lengths)[:-1]
             inside = np.ones(max(len(ids) - 1, 0), dtype=bool)
@@ -303,7 +303,7 @@ def train_model(texts: DataFrame, counts: DataFrame, path: str) -> AttentionMode
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [encoder(path).encode(b.as_py() or b"")[:4 * SAMPLE_IDS] for b in batch.column(1)]
+            packed = [i[:4 * SAMPLE_IDS] for i in encoder(path).encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "ids"])
 
     rows = texts.select("id", "body").join(F.broadcast(some), "id").mapInArrow(encode, "id bigint, ids binary").toArrow()
@@ -338,7 +338,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                ids = [np.frombuffer(encoder(path).encode(b.as_py() or b""), "<u4") for b in part.column(2)]
+                ids = [np.frombuffer(i, "<u4") for i in encoder(path).encode(part.column(2).to_pylist())]
                 scores = pa.array(model.value.score(ids, tables))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), scores], ["id", "key", "score"])
 

@@ -116,8 +116,8 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", to
         encode = encoder(path).encode
         for batch in batches:
             rows = []
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(body.as_py() or b"") + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))

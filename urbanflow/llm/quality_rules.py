@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanflow.sources.tables import persist_result
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Rows that a group needs before its own quartiles are trusted.
@@ -101,7 +103,7 @@ def learn_limits(scored: DataFrame, lang: str, source: str, min_group: int = MIN
               .groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source"))
               .agg(F.count(F.lit(1)).alias("_n"),
                    *[F.kll_sketch_agg_double(c.cast("double")).alias(m) for m, c in measures.items()]))
-    groups = groups.withColumn("_all", F.lit(1))
+    groups = persist_result(groups.withColumn("_all", F.lit(1)), "quality-sketches")
 
     def merged(by: str, prefix: str) -> DataFrame:
         return groups.groupBy(F.col(by).alias(f"{prefix}key")).agg(

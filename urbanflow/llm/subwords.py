@@ -8,15 +8,15 @@ ids of the words it has met, as packed 32-bit integers, up to a fixed number.
 from __future__ import annotations
 
 import os
+from array import array
+from itertools import chain
 
-import numpy as np
-
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to packed unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -25,25 +25,28 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are not known yet."""
-        new = [w for w in words if w not in self.known]
+        """Encode the words that are not known yet; a closing comma or full stop never joins the letters before it."""
+        new = words - self.known.keys()
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(words)
-        for at in range(0, len(new), 5000):
-            part = new[at:at + 5000]
+            new = words
+        closed = {w for w in new if w[-1:] in b",." and w[-2:-1].isalnum()}
+        plain = list((new - closed | {w[:-1] for w in closed} | {b",", b"."}) - self.known.keys())
+        for at in range(0, len(plain), 5000):
+            part = plain[at:at + 5000]
             encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, encoded))
-
-    def encode(self, text: bytes) -> bytes:
-        """Packed ids of one text; its case is dropped unless it may hold a special token."""
-        words = (text if b"<|" in text else text.lower()).split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self.learn(set(words))
-            return b"".join([self.known[w] for w in words])
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in closed)
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Packed ids of each text; its case is dropped unless it may hold a special token."""
+        out = []
+        for at in range(0, len(texts), 64):
+            words = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts[at:at + 64]]
+            self.learn(set(chain.from_iterable(words)))
+            find = self.known.__getitem__
+            out.extend(b"".join(map(find, w)) for w in words)
+        return out
 
 
 def encoder(path: str) -> WordEncoder:
