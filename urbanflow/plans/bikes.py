@@ -14,8 +14,9 @@ from urbanflow.sources.tables import persist_result, read_table
 
 # Canonical rider types of the bike feed.
 RIDER_TYPES = ["Annual Member", "Casual Member"]
-# Temperature band labels (°C, closed on the right) used in the weather report.
-TEMP_BAND_LABELS = ["<0°C", "0-10°C", "10-20°C", "20-30°C", ">30°C"]
+# Upper ends (°C) of the temperature bands of the weather report; a band holds its upper end.
+TEMP_BANDS = [0, 10, 20, 30]
+TEMP_BAND_LABELS = [f"up to {TEMP_BANDS[0]}", *[f"over {a} to {b}" for a, b in zip(TEMP_BANDS, TEMP_BANDS[1:])], f"over {TEMP_BANDS[-1]}"]
 
 
 def bike_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -453,8 +454,8 @@ def weather_band_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 WEATHER_BAND_FLOWS_SQL = "WITH " + NETFLOW_CTE + """,
-lf AS (SELECT 'temp_band' AS grouping, CASE WHEN temp IS NULL THEN NULL WHEN temp <= 0 THEN '<0°C' WHEN temp <= 10 THEN '0-10°C'
-         WHEN temp <= 20 THEN '10-20°C' WHEN temp <= 30 THEN '20-30°C' ELSE '>30°C' END AS group_value, inflow, outflow FROM np
+lf AS (SELECT 'temp_band' AS grouping, CASE WHEN temp IS NULL THEN NULL WHEN temp <= 0 THEN 'up to 0' WHEN temp <= 10 THEN 'over 0 to 10'
+         WHEN temp <= 20 THEN 'over 10 to 20' WHEN temp <= 30 THEN 'over 20 to 30' ELSE 'over 30' END AS group_value, inflow, outflow FROM np
        UNION ALL SELECT 'wet', CASE WHEN prcp > 0 THEN 'true' ELSE 'false' END, inflow, outflow FROM np)
 SELECT grouping, group_value, avg(inflow) AS mean_in, avg(outflow) AS mean_out, count(*) AS rows FROM lf GROUP BY 1, 2
 """

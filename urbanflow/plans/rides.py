@@ -541,18 +541,19 @@ def measure_correlations(spark: SparkSession, root: str, min_abs: float = 0.3) -
     """
     cur = current_rides(spark, root).select(*[F.col(c).cast("double").alias(c) for c in CORR_MEASURES])
     aggs = []
-    for x in CORR_MEASURES:
-        for y in CORR_MEASURES:
+    for i, x in enumerate(CORR_MEASURES):
+        for y in CORR_MEASURES[i:]:
             aggs += [F.regr_count(F.col(y), F.col(x)).alias(f"{x}|{y}|n"),
                      F.regr_sxy(F.col(y), F.col(x)).alias(f"{x}|{y}|sxy"),
                      F.regr_sxx(F.col(y), F.col(x)).alias(f"{x}|{y}|sxx"),
                      F.regr_syy(F.col(y), F.col(x)).alias(f"{x}|{y}|syy")]
     one = cur.agg(*aggs)
+    orders = [(x, y, f"{x}|{y}") for i, x in enumerate(CORR_MEASURES) for y in CORR_MEASURES[i:]]
+    orders += [(y, x, name) for x, y, name in orders if x != y]
     pairs = one.select(F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"`{x}|{y}|n`").alias("n"),
-                 F.col(f"`{x}|{y}|sxy`").alias("sxy"), F.col(f"`{x}|{y}|sxx`").alias("sxx"),
-                 F.col(f"`{x}|{y}|syy`").alias("syy"))
-        for x in CORR_MEASURES for y in CORR_MEASURES])).alias("p")).select("p.*")
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"`{name}|n`").alias("n"), F.col(f"`{name}|sxy`").alias("sxy"),
+                 F.col(f"`{name}|sxx`").alias("sxx"), F.col(f"`{name}|syy`").alias("syy"))
+        for x, y, name in orders])).alias("p")).select("p.*")
     r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     scored = pairs.select("x", "y", r.alias("r"), F.col("n").cast("bigint").alias("n"))
     is_fare = (F.col("y") == "fare") & (F.col("x") != "fare")

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.sources.tables import persist_result, read_table
 
-# Lane fill rules by road class: classes filled with the class median, classes
-# filled with the class mode, and classes filled with a constant lane count.
-LANE_MEDIAN_CLASSES = ["busway", "primary", "secondary", "trunk"]
-LANE_MODE_CLASSES = ["motorway_link", "primary_link", "residential", "secondary_link", "tertiary", "tertiary_link",
-                     "trunk_link", "unclassified"]
-LANE_CONSTANTS = {"living_street": 1.0, "emergency_bay": 1.0}
-# Lane count used when a class has no rule and no known lanes.
+# Lane count used when a class has no known lanes.
 DEFAULT_LANES = 1.0
 MPH_TO_KPH = 1.609344
 
@@ -31,21 +25,15 @@ def lanes_raw(c: str = "lanes") -> F.Column:
 
 
 def clean_edges(e: DataFrame) -> DataFrame:
-    """Road class, default flags and lane counts filled by class."""
+    """Road class, default flags and lane counts; unknown ones get the class's most common count."""
     base = e.select("u", "v", "key", F.col("highway")[0].alias("road_class"),
                     F.coalesce("access", F.lit("yes")).alias("access"),
                     F.coalesce("junction", F.lit("no")).alias("junction"),
                     F.coalesce("bridge", F.lit("no")).alias("bridge"),
                     F.coalesce("tunnel", F.lit("no")).alias("tunnel"), lanes_raw().alias("lanes_raw"))
     known = base.where(F.col("lanes_raw").isNotNull())
-    stats = known.groupBy("road_class").agg(
-        F.percentile("lanes_raw", F.lit(0.5)).alias("_median"), F.mode("lanes_raw", True).alias("_mode"))
-    const = F.create_map(*[x for k, v in LANE_CONSTANTS.items() for x in (F.lit(k), F.lit(v))])
-    rc = F.col("road_class")
-    typical = (F.when(rc.isin(LANE_MEDIAN_CLASSES), F.col("_median"))
-               .when(rc.isin(LANE_MODE_CLASSES), F.col("_mode"))
-               .when(rc.isin(list(LANE_CONSTANTS)), F.element_at(const, rc)))
-    typical = F.coalesce(typical, F.col("_mode"), F.lit(DEFAULT_LANES))
+    stats = known.groupBy("road_class").agg(F.mode("lanes_raw", True).alias("_mode"))
+    typical = F.coalesce("_mode", F.lit(DEFAULT_LANES))
     return base.join(F.broadcast(stats), "road_class", "left").select(
         "u", "v", "key", "road_class", "access", "junction", "bridge", "tunnel", "lanes_raw",
         F.coalesce("lanes_raw", typical).alias("lanes_filled"))

@@ -134,13 +134,17 @@ def _noon(jd0, lat, lon, zenith=None, sign=None):
 
 
 def _on_date(fn, jd0, *args):
-    """The event that falls on the UTC date itself: the day's own, else a neighbour's."""
+    """The event that falls on the UTC date itself: the day's own, else a neighbour's.
+
+    Where an event drifts past midnight, a date can have none; it then gets its
+    day's own event, minutes outside the date.
+    """
     out = np.full(len(jd0), np.nan)
     for shift in (0, -1, 1):
         m = fn(jd0 + shift, *args) + 1440.0 * shift
         ok = np.isnan(out) & (m >= 0) & (m < 1440)
         out = np.where(ok, m, out)
-    return out
+    return np.where(np.isnan(out), fn(jd0, *args), out)
 
 
 SOLAR_SCHEMA = T.StructType([T.StructField(n, T.DoubleType()) for n in ("dawn", "sunrise", "noon", "sunset", "dusk")])
@@ -164,13 +168,14 @@ def solar_table(site_dates: DataFrame) -> DataFrame:
 
     Input columns: station_id, date, latitude, longitude.  Sunrise and sunset
     use zenith 90.833 degrees, dawn and dusk civil twilight at 96 degrees.
-    Each event is the one that falls on the given UTC date; dates where one is
-    missing are dropped.
+    Each event is the one that falls on the given UTC date, or the day's own where
+    it drifts past midnight.  Dates on which the sun does not cross one of the
+    zeniths are dropped.
     """
     days = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     ev = site_dates.select("station_id", "date", _solar_minutes(days, "latitude", "longitude").alias("m"))
-    ev = ev.select("station_id", "date", "m.*").where(
-        F.isnan("dawn") | F.isnan("sunrise") | F.isnan("noon") | F.isnan("sunset") | F.isnan("dusk") == F.lit(False))
+    ev = ev.select("station_id", "date", "m.*").replace(
+        float("nan"), None).dropna()
     base = F.col("date").cast("timestamp_ntz")
 
     def ts(c):
