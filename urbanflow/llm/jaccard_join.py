@@ -8,13 +8,15 @@ distance of at most ``RADIUS``.  Texts with equal sets are one point.
   order, so every such shingle opens a region, and each region has one of its
   texts as pivot.
 * Pivots: every text of a region is compared with its pivot.  Texts linked to
-  the same pivot are in one group and need no comparison with each other.
+  the same pivot are in one group and need no comparison with each other; nor do
+  texts that links to several pivots have already brought together.
 * Windows: what remains of a region is the texts that are not linked to the
   pivot, with copies of the linked ones that the triangle inequality allows near
   them.  Small remainders are compared directly, large ones again.
 * Recursion: a large remainder mostly shares a common passage, not whole texts.
   Its texts get new regions with the shingles of large regions put last in the
-  order.  The few texts that stay together are compared block by block.
+  order.  The few texts that stay together are compared with those of similar size,
+  block by block.
 
 Shingle counts over hashed parts of a set give a lower bound of the distance
 and spare most comparisons of full sets.  No link is lost and no group is cut.
@@ -165,7 +167,7 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for q in region[k + 1:]:
                     if 3 * q["n"] > 4 * p["n"]:
                         break
-                    if p["linked"] and q["linked"] or p["id"] == q["id"]:
+                    if p["component"] == q["component"] or p["linked"] and q["linked"]:
                         continue
                     if p["linked"] and q["far"] > p["far"] + RADIUS or q["linked"] and p["far"] > q["far"] + RADIUS:
                         continue
@@ -176,6 +178,25 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
 
+def _by_size(texts: DataFrame) -> DataFrame:
+    """Regions of texts with similar set sizes; linked texts share one, as neither is a quarter smaller."""
+    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)))
+    rows = texts.withColumn("region", F.explode(F.array(step, step + 1)))
+    return (rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("many")), "region")
+            .withColumns({"far": F.lit(0.0), "linked": F.lit(False)}))
+
+
+def _near(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` within regions that may be linked; blocks of at most about ``LEAF`` texts meet in turn."""
+    parts = F.ceil(F.col("many") / LEAF).cast("int")
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    meets = F.filter(F.sequence(F.lit(0), parts - 1), lambda other: (parts == 1) | (other != part))
+    blocks = (members.select("region", "id", "n", "sketch", "far", "linked", "component", part.alias("part"), F.explode(meets).alias("other"))
+              .groupBy("region", F.least("part", "other"), F.greatest("part", "other"))
+              .agg(F.collect_list(F.struct("id", "n", "sketch", "far", "linked", "component")).alias("members")))
+    return blocks.select("members").mapInArrow(_near_pairs, "a bigint, b bigint")
+
+
 def _one_of_equal(members: DataFrame) -> DataFrame:
     """One region for each distinct set of members: ``region``, ``many`` members and their least id as ``pivot``."""
     return (members.groupBy("region").agg(F.count(F.lit(1)).alias("many"), F.min("id").alias("pivot"),
@@ -205,26 +226,24 @@ def _links(docs: DataFrame, points: DataFrame) -> DataFrame:
 
         far = stars.join(exact.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance"), ["id", "pivot"], "left").select(
             "id", "pivot", F.coalesce("distance", "least").alias("far"), F.coalesce(F.col("distance") <= RADIUS, F.lit(False)).alias("linked"))
-        rest = members.where("id != pivot").join(far, ["id", "pivot"]).drop("many")
-        nearest = (rest.where("not linked").groupBy("region").agg(F.min("far").alias("nearest")))
+        groups = components(persist_result(found.distinct(), "links"))
+        rest = (members.where("id != pivot").join(far, ["id", "pivot"]).drop("many").join(groups, "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+        nearest = (rest.groupBy("region").agg(F.min(F.when(~F.col("linked"), F.col("far"))).alias("nearest"),
+                                              (F.min("component") != F.max("component")).alias("open")).where("open").drop("open"))
         rest = rest.join(nearest, "region").where(~F.col("linked") | (F.col("far") >= F.col("nearest") - RADIUS)).drop("pivot", "nearest")
         rest = persist_result(rest, "region-rests")
         kept = persist_result(_one_of_equal(rest).drop("pivot"), "rest-regions")
         rest = rest.join(broadcast_known(kept), "region")
 
-        last = turn == NEW_ORDERS
-        parts = F.ceil(F.col("many") / LEAF).cast("int")
-        part = F.pmod(F.xxhash64("id"), parts).cast("int")
-        meets = F.filter(F.sequence(F.lit(0), parts - 1), lambda other: (parts == 1) | (other != part))
-        small = (rest.where(F.lit(last) | (F.col("many") <= LEAF)).join(sketches, "id")
-                 .select("region", "id", "n", "sketch", "far", "linked", part.alias("part"), F.explode(meets).alias("other"))
-                 .groupBy("region", F.least("part", "other"), F.greatest("part", "other"))
-                 .agg(F.collect_list(F.struct("id", "n", "sketch", "far", "linked")).alias("members")).select("members"))
-        pairs = persist_result(small.mapInArrow(_near_pairs, "a bigint, b bigint").distinct(), "near-pairs")
-        found = found.union(_exact(docs, pairs).where(F.col("distance") <= RADIUS).select("a", "b"))
-
+        near = _near(rest.where(F.col("many") <= LEAF).join(sketches, "id"))
         large = rest.where(F.col("many") > LEAF)
-        if last or large.isEmpty():
+        done = large.isEmpty()
+        if not done and turn == NEW_ORDERS:
+            near, done = near.union(_near(_by_size(large.select("id", "component").distinct().join(sketches, "id")))), True
+        pairs = persist_result(near.distinct(), "near-pairs")
+        found = found.union(_exact(docs, pairs).where(F.col("distance") <= RADIUS).select("a", "b"))
+        if done:
             return found.distinct()
         turn += 1
         often = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("many")).where(F.col("many") > LEAF)
