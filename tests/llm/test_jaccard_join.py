@@ -19,7 +19,9 @@ def grouped(texts):
 
 
 def test_groups_match_comparing_all_pairs(spark, rng, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "LEAF", 8)  # so that few texts already need new orders and blocks
+    # So that few texts already need a new order and blocks.
+    monkeypatch.setattr(jaccard_join, "LEAF", 8)
+    monkeypatch.setattr(jaccard_join, "NEW_ORDERS", 1)
 
     def prose(n):
         return [rng.choice("abcdefghijklmnop") + rng.choice("aeiou") for _ in range(n)]
