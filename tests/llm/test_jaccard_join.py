@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from urbanflow.llm import jaccard_join
 
 
@@ -55,3 +57,20 @@ def test_rows_without_id_and_repeated_rows(spark):
     got = sorted((r.id or 0, r.component or 0) for r in jaccard_join.near_duplicate_groups(docs).collect())
     assert got == [(0, 0), (0, 0), (3, 3), (3, 3), (7, 7)]
     assert jaccard_join.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_comparison_by_size_loses_no_link(spark, rng):
+    """Made-up sets around two common cores: every pair within the radius is among the pairs to measure."""
+    cores = [[rng.getrandbits(64) for _ in range(many)] for many in (40, 300)]
+    sets = []
+    for i in range(240):
+        core = cores[i % 2]
+        kept = core[:rng.randint(len(core) // 2, len(core))]
+        sets.append(np.unique(np.array(kept + [rng.getrandbits(64) for _ in range(rng.randint(0, len(core) // 3))], dtype=np.uint64)))
+    rows = [(i, i, len(s), bytearray(jaccard_join.sketch(s))) for i, s in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "id bigint, component bigint, n bigint, sketch binary")
+    found = {(r["a"], r["b"]) for r in jaccard_join._near(jaccard_join._by_size(texts)).collect()}
+    linked = {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets))
+              if jaccard_join.distance(sets[i].tobytes(), sets[j].tobytes()) <= jaccard_join.RADIUS}
+    assert linked and linked <= found
+    assert len(found) < 3 * len(linked)

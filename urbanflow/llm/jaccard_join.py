@@ -79,8 +79,8 @@ def leading(s: np.ndarray, common: np.ndarray | None = None) -> np.ndarray:
 
 
 def sketch(s: np.ndarray) -> bytes:
-    """Shingle counts over about an eighth as many hashed parts."""
-    parts = 1 << min(max(len(s) // 8, 8).bit_length(), 11)
+    """Shingle counts over about as many hashed parts as there are shingles, at most 2048."""
+    parts = 1 << min(max(len(s) // 2, 8).bit_length(), 11)
     return np.minimum(np.bincount((s & np.uint64(parts - 1)).astype(np.int64), minlength=parts), 255).astype(np.uint8).tobytes()
 
 
@@ -163,27 +163,35 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = set()
         for region in batch.column(0).to_pylist():
             region.sort(key=lambda p: p["n"])
+            ids, n, far, linked, component = (np.array([p[c] for p in region]) for c in ("id", "n", "far", "linked", "component"))
+            until = np.searchsorted(3 * n, 4 * n, side="right")
+            parts, start, counts = 0, 0, None
             for k, p in enumerate(region):
-                for q in region[k + 1:]:
-                    if 3 * q["n"] > 4 * p["n"]:
-                        break
-                    if p["component"] == q["component"] or p["linked"] and q["linked"]:
-                        continue
-                    if p["linked"] and q["far"] > p["far"] + RADIUS or q["linked"] and p["far"] > q["far"] + RADIUS:
-                        continue
-                    pair = (min(p["id"], q["id"]), max(p["id"], q["id"]))
-                    if pair not in found and least_distance(p["n"], p["sketch"], q["n"], q["sketch"]) <= RADIUS:
-                        found.add(pair)
+                q = np.arange(k + 1, until[k])
+                q = q[(component[q] != component[k]) & ~(linked[q] & linked[k])
+                      & ~(linked[k] & (far[q] > far[k] + RADIUS)) & ~(linked[q] & (far[k] > far[q] + RADIUS))]
+                if not len(q):
+                    continue
+                if len(p["sketch"]) != parts:  # larger sets have as many parts or more
+                    parts, start = len(p["sketch"]), k
+                    counts = np.stack([np.frombuffer(r["sketch"], np.uint8).reshape(-1, parts).sum(0, dtype=np.int32) for r in region[k:]])
+                apart = np.maximum(np.abs(counts[q - start] - counts[k - start]).sum(1), n[q] - n[k])
+                near = ids[q[2 * apart <= RADIUS * (n[q] + n[k] + apart)]].tolist()
+                found.update((min(p["id"], other), max(p["id"], other)) for other in near)
         columns = list(zip(*sorted(found))) or [(), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
 
 def _by_size(texts: DataFrame) -> DataFrame:
-    """Regions of texts with similar set sizes; linked texts share one, as neither is a quarter smaller."""
+    """Regions of texts with similar set sizes; linked texts share one, as neither is a quarter smaller.
+
+    Each text also visits the region of the next larger sizes; visitors count as
+    linked there, since they meet each other in their own region.
+    """
     step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)))
-    rows = texts.withColumn("region", F.explode(F.array(step, step + 1)))
+    rows = (texts.withColumn("region", F.explode(F.array(step, step + 1))).withColumn("linked", F.col("region") > step))
     return (rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("many")), "region")
-            .withColumns({"far": F.lit(0.0), "linked": F.lit(False)}))
+            .withColumn("far", F.lit(0.0)))
 
 
 def _near(members: DataFrame) -> DataFrame:
