@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ def test_upsert_survives_stop_and_replay(spark, root_odd):
     oracle.compare_in_duckdb(got, oracle.duck(root_odd), inc.RIDE_TRIPS_UPSERT_SQL)
 
 
+def test_upsert_merges_late_rows_of_a_recorded_day(spark):
+    schema = "trip_id string, received_at timestamp_ntz, fare double"
+    morning, noon, evening = (dt.datetime(2024, 1, 1, h) for h in (8, 12, 20))
+    rows = [("a", noon, 1.0), ("b", noon, 2.0)]
+    path = tempfile.mkdtemp(prefix="upsert-late-") + "/target"
+    upsert_by_day(spark, spark.createDataFrame(rows, schema), path)
+    late = rows + [("a", evening, 3.0), ("b", morning, 4.0), ("c", noon, 5.0)]
+    store = upsert_by_day(spark, spark.createDataFrame(late, schema), path)
+    found = {r["trip_id"]: r["fare"] for r in store.read("target", spark.createDataFrame([], schema).schema).collect()}
+    assert found == {"a": 3.0, "b": 2.0, "c": 5.0}
+    assert upsert_by_day(spark, spark.createDataFrame(late, schema), path).version() == store.version() == 1
+
+
 def test_upsert_matches_sql(spark, root_small):
     got = inc.ride_trips_upsert(spark, root_small)
     oracle.compare_in_duckdb(got, oracle.duck(root_small), inc.RIDE_TRIPS_UPSERT_SQL)

@@ -27,17 +27,20 @@ def upsert_by_day(spark: SparkSession, rows: DataFrame, store_path: str, key: st
                   stop_after_commits: int | None = None) -> SnapshotStore:
     """Apply ``rows`` to the target in batches by calendar day of ``order``.
 
-    Days already named by a committed version are skipped, so calling this
-    again after a stop resumes where the last commit ended.  Several day
-    batches may share one commit; since the merge keeps the greatest version
-    per key, the target does not depend on how days are grouped.
+    A committed version names each day with a digest of its rows.  Calling this
+    again after a stop resumes where the last commit ended; a day that has
+    received late rows since is merged again.  Several day batches may share one
+    commit; since the merge keeps the greatest version per key, the target does
+    not depend on how days are grouped.
     ``stop_after_commits`` ends the run early (used to exercise restarts).
     """
     store = SnapshotStore(spark, store_path)
     day = F.date_format(F.col(order), "yyyy-MM-dd")
-    days = [r[0] for r in rows.select(day.alias("d")).distinct().orderBy("d").collect()]
+    found = rows.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("many"), F.sum(F.xxhash64(key, order) % 1_000_000_007).alias("digest"))
+    batches = {r["day"]: f"{r['day']}/{r['many']}/{r['digest']}" for r in found.where("day is not null").orderBy("day").collect()}
     done = store.applied()
-    pending = [d for d in days if d not in done]
+    pending = [d for d, batch in batches.items() if batch not in done]
     commits = 0
     for i in range(0, len(pending), days_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:
@@ -45,6 +48,6 @@ def upsert_by_day(spark: SparkSession, rows: DataFrame, store_path: str, key: st
         chunk = pending[i:i + days_per_commit]
         batch = rows.where(day.isin(chunk))
         merged = keep_latest(store.read("target", rows.schema), batch, key, order)
-        store.commit({"target": merged.repartition(key)}, chunk)
+        store.commit({"target": merged.repartition(key)}, [batches[d] for d in chunk])
         commits += 1
     return store
