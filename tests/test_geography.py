@@ -2,7 +2,7 @@ import datetime as dt
 import math
 
 from urbanflow.operators.spatial import ring_area_km2
-from urbanflow.plans.weather import solar_table
+from urbanflow.plans.weather import monthly_daylight, solar_table
 
 
 def test_area_of_a_known_rectangle(spark):
@@ -23,3 +23,9 @@ def test_solar_events(spark):
     # Published times for Greenwich on that date: sunrise 06:03, sunset 18:13 UTC.
     for event, hour, minute in (("sunrise", 6, 3), ("sunset", 18, 13)):
         assert abs((found[event] - dt.datetime(2024, 3, 20, hour, minute)).total_seconds()) < 120
+
+
+def test_monthly_daylight_counts_each_date_once(spark):
+    rows = [("a", dt.date(2023, 3, 1), 11.0), ("a", dt.date(2023, 3, 1), 11.0), ("a", dt.date(2024, 3, 2), 12.0), ("a", dt.date(2024, 4, 1), 13.0)]
+    found = monthly_daylight(spark.createDataFrame(rows, "station_id string, date date, daylight_h double")).collect()
+    assert sorted(map(tuple, found)) == [("a", 3, 2, 11.5), ("a", 4, 1, 13.0)]

@@ -33,6 +33,7 @@ CASES = [
     (rides.trip_length_histogram, rides.TRIP_LENGTH_HISTOGRAM_SQL),
     (rides.filter_share_comparison, rides.FILTER_SHARE_COMPARISON_SQL),
     (rides.fare_imputation, rides.FARE_IMPUTATION_SQL),
+    (rides.area_travel_times, rides.AREA_TRAVEL_TIMES_SQL),
     (weather.weather_hourly_ingest, weather.WEATHER_HOURLY_INGEST_SQL),
     (weather.weather_hourly_regular, weather.WEATHER_HOURLY_REGULAR_SQL),
     (weather.weather_monthly_coverage, weather.WEATHER_MONTHLY_COVERAGE_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (bikes.weekday_hour_matrix, bikes.WEEKDAY_HOUR_MATRIX_SQL),
     (bikes.iqr_trim, bikes.IQR_TRIM_SQL),
     (bikes.station_netflow_panel, bikes.STATION_NETFLOW_PANEL_SQL),
+    (bikes.station_start_stock, bikes.STATION_START_STOCK_SQL),
     (bikes.station_hour_outflow_panel, bikes.STATION_HOUR_OUTFLOW_PANEL_SQL),
     (bikes.panel_density, bikes.PANEL_DENSITY_SQL),
     (bikes.rider_type_outflow_share, bikes.RIDER_TYPE_OUTFLOW_SHARE_SQL),

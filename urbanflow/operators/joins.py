@@ -1,21 +1,8 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Size-checked collection of small dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffle join.  Use on dimension-like inputs whose size is not fixed by
-    construction; the count runs once, on the small side.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:

@@ -246,6 +246,34 @@ FROM p LEFT JOIN bike_stations st ON st.station_id = p.station_id LEFT JOIN cw O
 """
 
 
+def station_start_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day, the range of bikes at midnight with which no hour runs empty or overfills.
+
+    ``least_start`` keeps every hour's end at 0 bikes or more, ``most_start`` at the
+    station's capacity or less; stations without a known capacity have no upper bound.
+    """
+    panel = station_netflow_panel(spark, root).select("station_id", F.to_date("hour").alias("date"), "hour", "net")
+    so_far = F.sum("net").over(Window.partitionBy("station_id", "date").orderBy("hour"))
+    days = panel.withColumn("so_far", so_far).groupBy("station_id", "date").agg(
+        F.sum("net").alias("net"), F.greatest(F.lit(0), -F.min("so_far")).alias("least_start"),
+        F.greatest(F.lit(0), F.max("so_far")).alias("rise"))
+    capacity = read_table(spark, root, "bike_stations").select("station_id", "capacity")
+    return days.join(capacity, "station_id", "left").select(
+        "station_id", "date", "net", "least_start", (F.col("capacity") - F.col("rise")).alias("most_start"),
+        (F.col("least_start") <= F.col("capacity") - F.col("rise")).alias("feasible"))
+
+
+STATION_START_STOCK_SQL = "WITH panel AS (" + STATION_NETFLOW_PANEL_SQL + """),
+h AS (SELECT station_id, CAST(hour AS DATE) AS date, net,
+             sum(net) OVER (PARTITION BY station_id, CAST(hour AS DATE) ORDER BY hour) AS s FROM panel),
+d AS (SELECT station_id, date, sum(net)::BIGINT AS net, min(s)::BIGINT AS low, max(s)::BIGINT AS high FROM h GROUP BY 1, 2),
+r AS (SELECT d.station_id, date, net, greatest(0, -low) AS least_start,
+             CASE WHEN capacity IS NOT NULL THEN least(capacity, capacity - high) END AS most_start
+      FROM d LEFT JOIN bike_stations b ON b.station_id = d.station_id)
+SELECT *, least_start <= most_start AS feasible FROM r
+"""
+
+
 def outflow_panel(b: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Station-hour outflow with modal rider type and model, calendar, weather and moving averages.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.functions.geo import haversine
 from urbanflow.functions.time import floor_hour
-from urbanflow.operators.joins import broadcast_if_small, collect_small
+from urbanflow.operators.graph import snap_points
 from urbanflow.operators.ranking import number_rows, seeded_hash
 from urbanflow.plans.rides import CURRENT_RIDES_CTE, current_rides
 from urbanflow.plans.weather import WEATHER_CLEAN_SQL, cleaned_weather
@@ -32,30 +34,31 @@ def event_cells(events: DataFrame, tol: float) -> DataFrame:
                     (F.floor(F.col("longitude") / tol) + F.col("dx")).alias("cx")))
 
 
-def _trip_keys(trips: DataFrame, tol: float) -> DataFrame:
-    return trips.withColumns({
-        "date": F.to_date("trip_start_timestamp"),
-        "cy": F.floor(F.col("pickup_centroid_latitude") / tol),
-        "cx": F.floor(F.col("pickup_centroid_longitude") / tol)})
+PICKUP = ["date", "pickup_centroid_latitude", "pickup_centroid_longitude"]
+
 
+def event_pickups(trips: DataFrame, events: DataFrame, tol: float) -> DataFrame:
+    """Events near each distinct pickup day and point of ``trips`` (which has ``date``).
 
-def _in_box(tol: float):
-    return ((F.abs(F.col("pickup_centroid_latitude") - F.col("e_lat")) <= tol)
-            & (F.abs(F.col("pickup_centroid_longitude") - F.col("e_lon")) <= tol))
+    Many rides share a pickup point, so the search runs once per day and point.
+    """
+    lat, lon = F.col(PICKUP[1]), F.col(PICKUP[2])
+    places = trips.select(PICKUP).dropna().distinct().withColumns({"cy": F.floor(lat / tol), "cx": F.floor(lon / tol)})
+    near = (F.abs(lat - F.col("e_lat")) <= tol) & (F.abs(lon - F.col("e_lon")) <= tol)
+    return places.join(event_cells(events, tol), ["date", "cy", "cx"]).where(near).select(*PICKUP, "event_id", "event_name")
 
 
 def proximity_matches(trips: DataFrame, events: DataFrame, tol: float = 0.01) -> DataFrame:
     """(trip, event) pairs where the pickup is within ``tol`` degrees on both axes on an event day."""
-    cells = broadcast_if_small(event_cells(events, tol))
-    return _trip_keys(trips, tol).join(cells, ["date", "cy", "cx"]).where(_in_box(tol))
+    dated = trips.withColumn("date", F.to_date("trip_start_timestamp"))
+    return dated.join(event_pickups(dated, events, tol), PICKUP)
 
 
 def proximity_flags(trips: DataFrame, events: DataFrame, tol: float = 0.01) -> DataFrame:
     """trip_id and near_event (1/0) for every trip; the row count is unchanged."""
-    cells = broadcast_if_small(event_cells(events, tol))
-    j = _trip_keys(trips, tol).join(cells, ["date", "cy", "cx"], "left")
-    hit = F.when(F.col("event_id").isNotNull() & _in_box(tol), 1).otherwise(0)
-    return j.groupBy("trip_id").agg(F.max(hit).cast("int").alias("near_event"))
+    dated = trips.withColumn("date", F.to_date("trip_start_timestamp"))
+    near = event_pickups(dated, events, tol).select(PICKUP).distinct().withColumn("near_event", F.lit(1))
+    return dated.join(near, PICKUP, "left").select("trip_id", F.coalesce("near_event", F.lit(0)).alias("near_event"))
 
 
 def event_proximity_flags(spark: SparkSession, root: str, tol: float = 0.01) -> DataFrame:
@@ -83,18 +86,25 @@ def event_ride_matches(spark: SparkSession, root: str, tol: float = 0.01) -> Dat
 EVENT_RIDE_MATCHES_SQL = "WITH " + EVENT_MATCH_CTE + "SELECT * FROM m"
 
 
-def nearest_site(points: DataFrame, lat: str, lon: str, sites: list) -> DataFrame:
-    """Add station_id and distance_km of the nearest site (ties: smaller id).
+#: Search distances for the nearest site in metres; the last one spans the globe.
+SITE_SEARCH_M = [50_000.0, 500_000.0, 20_100_000.0]
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """``station_id`` of the nearest site (ties: smaller id) and ``distance_km`` for each distinct (lat, lon).
 
-    ``sites`` is a small, size-checked list; it is inlined as a literal array
-    so the search is a projection with no join.
+    Points without a site within one search distance go on to the next.
     """
-    arr = F.array(*[F.struct(F.lit(s["station_id"]).alias("id"), F.lit(float(s["latitude"])).alias("la"),
-                             F.lit(float(s["longitude"])).alias("lo")) for s in sites])
-    cands = F.transform(arr, lambda s: F.struct(
-        haversine(F.col(lat), F.col(lon), s["la"], s["lo"]).alias("d"), s["id"].alias("id")))
-    best = F.array_min(cands)
-    return points.withColumn("station_id", best["id"]).withColumn("distance_km", best["d"])
+    nodes = sites.select(F.col("station_id").alias("node_id"), F.col("latitude").alias("y"), F.col("longitude").alias("x"))
+    rest, found = points.select("lat", "lon").dropna().distinct(), []
+    for limit in SITE_SEARCH_M:
+        tried = persist_result(snap_points(rest, nodes, limit), "nearest-sites")
+        found.append(tried.where(F.col("node_id").isNotNull()))
+        rest = tried.where(F.col("node_id").isNull())
+        if rest.isEmpty():
+            break
+    near = reduce(DataFrame.union, found).join(nodes, "node_id")
+    return near.select("lat", "lon", F.col("node_id").alias("station_id"), haversine(F.col("lat"), F.col("lon"), F.col("y"), F.col("x")).alias("distance_km"))
 
 
 def ride_weather_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -103,18 +113,15 @@ def ride_weather_enrichment(spark: SparkSession, root: str) -> DataFrame:
     The enriched table is written with a serial row id.
     """
     w = cleaned_weather(spark, root)
-    observed = w.select("station_id").distinct()
-    sites = collect_small(read_table(spark, root, "weather_sites").join(observed, "station_id", "left_semi"))
-    cur = current_rides(spark, root).where(
-        F.col("pickup_centroid_latitude").isNotNull() & F.col("pickup_centroid_longitude").isNotNull())
-    near = nearest_site(cur, "pickup_centroid_latitude", "pickup_centroid_longitude", sites)
-    near = near.withColumn("hour", floor_hour("trip_start_timestamp"))
-    j = near.join(w.select("station_id", F.col("time").alias("hour"), "temp", "prcp", "wspd"),
-                  ["station_id", "hour"], "left")
-    out = j.select("trip_id", "station_id", "distance_km", "temp", "prcp", "wspd")
+    sites = read_table(spark, root, "weather_sites").join(w.select("station_id").distinct(), "station_id", "left_semi")
+    cur = current_rides(spark, root).select(
+        "trip_id", F.col("pickup_centroid_latitude").alias("lat"), F.col("pickup_centroid_longitude").alias("lon"),
+        floor_hour("trip_start_timestamp").alias("hour"))
+    near = cur.join(nearest_sites(cur, sites), ["lat", "lon"])
+    out = near.join(w.select("station_id", F.col("time").alias("hour"), "temp", "prcp", "wspd"), ["station_id", "hour"], "left").select(
+        "trip_id", "station_id", "distance_km", "temp", "prcp", "wspd")
     numbered = number_rows(out.withColumn("_h", seeded_hash(1, "trip_id")), ["_h", "trip_id"], out="row_id").drop("_h")
-    persist_result(numbered, "rides_with_weather")
-    return out
+    return persist_result(numbered, "rides_with_weather").drop("row_id")
 
 
 RIDE_WEATHER_ENRICHMENT_SQL = "WITH " + CURRENT_RIDES_CTE + ", w AS (" + WEATHER_CLEAN_SQL + """),

@@ -748,3 +748,22 @@ SELECT trip_id, coalesce(fare, f) AS fare, CAST(coalesce(trip_seconds, t) AS INT
        (fare IS NULL OR trip_seconds IS NULL OR pickup_community_area IS NULL) AS imputed
 FROM cur, s
 """
+
+
+def area_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Rides with typical and slow travel times between community areas per hour of day."""
+    timed = current_rides(spark, root).where(
+        F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull() & (F.col("trip_seconds") > 0))
+    return timed.groupBy(
+        F.col("pickup_community_area").cast("int").alias("pickup_area"), F.col("dropoff_community_area").cast("int").alias("dropoff_area"),
+        F.hour("trip_start_timestamp").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("rides"), F.percentile("trip_seconds", F.lit(0.5)).alias("median_s"),
+        F.percentile("trip_seconds", F.lit(0.9)).alias("p90_s"), F.percentile("trip_miles", F.lit(0.5)).alias("median_miles"))
+
+
+AREA_TRAVEL_TIMES_SQL = "WITH " + CURRENT_RIDES_CTE + """
+SELECT pickup_community_area::INTEGER AS pickup_area, dropoff_community_area::INTEGER AS dropoff_area,
+       hour(trip_start_timestamp)::INTEGER AS hour_of_day, count(*) AS rides, quantile_cont(trip_seconds, 0.5) AS median_s,
+       quantile_cont(trip_seconds, 0.9) AS p90_s, quantile_cont(trip_miles, 0.5) AS median_miles
+FROM cur WHERE pickup_community_area IS NOT NULL AND dropoff_community_area IS NOT NULL AND trip_seconds > 0 GROUP BY 1, 2, 3
+"""

@@ -191,3 +191,15 @@ def daylight_enrichment(spark: SparkSession, root: str) -> DataFrame:
     dates = read_table(spark, root, "weather_hourly").select("station_id", F.to_date("time").alias("date")).distinct()
     sites = read_table(spark, root, "weather_sites").select("station_id", "latitude", "longitude")
     return solar_table(dates.join(sites, "station_id"))
+
+
+def monthly_daylight(solar: DataFrame) -> DataFrame:
+    """Mean daylight hours per site and month of the year; each date counts once."""
+    days = solar.groupBy("station_id", "date").agg(F.max("daylight_h").alias("daylight_h"))
+    return days.groupBy("station_id", F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("daylight_h").alias("daylight_h"))
+
+
+def monthly_mean_daylight(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daylight hours per weather site and month of the year, over its observed dates."""
+    return monthly_daylight(daylight_enrichment(spark, root))
