@@ -1,10 +1,12 @@
 import math
+import os
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from urbanflow.llm import language_model
+from urbanflow.llm.subwords import encoder
 
 
 def test_model_is_a_distribution_and_windows_do_not_matter():
@@ -39,3 +41,24 @@ def test_baseline_matches_word_counts(spark, small_documents, monkeypatch):
     expected = sorted((i or 0, len(t), sum(w in counts for w in t), round(sum(math.log10((counts[w] + 1) / space) for w in t), 4)) for i, t in texts)
     assert sorted((r.id or 0, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == expected
     assert all(r.train_tokens == total and r.score < 0 for r in got)
+
+
+def test_word_order_is_learned_from_texts_after_a_long_one(spark):
+    """Made-up texts: the first id has a very long text, and only later ones say which word follows which."""
+    rows = [(0, "a " * 700_000)] + [(i, "red blue " * 60) for i in range(1, 300)] + [(1000, "red blue " * 20), (1001, "red red blue blue " * 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = {r.id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 1000).where("id >= 1000").collect()}
+    assert got[1000] > got[1001] + 5
+
+
+def test_mixture_over_a_table_equals_the_one_in_memory(spark, small_documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    size = encoder(path).tokenizer.get_vocab_size()
+    texts = small_documents.select(F.col("text").cast("binary").alias("body")).repartition(3).cache()
+    ids = [np.frombuffer(i, "<u4") for i in encoder(path).encode([r.body for r in texts.collect()])]
+    here, there = (language_model.AttentionModel(np.bincount(np.concatenate(ids), minlength=size)) for _ in range(2))
+    here.fit(ids, rounds=3, epochs=0)
+    pairs = language_model.neighbour_counts(texts, path, size)
+    assert pairs.agg(F.sum("times")).first()[0] == sum(len(i) + 1 for i in ids)
+    language_model.fit_mixture(there, pairs, rounds=3)
+    assert np.allclose(here.experts, there.experts, rtol=1e-2, atol=1e-7) and np.allclose(here.last, there.last, atol=1e-2)

@@ -8,10 +8,12 @@ they leave (absolute discounting).
 Windows overlap by half, so every id is scored once with at least half a window
 of context, many windows at a time.  An end id closes each text and is scored too.
 
-The counts of ids and of neighbouring ids cover all training texts and are
-gathered by Spark.  Attention and mixture are trained in NumPy on a bounded
-sample of them: first the mixture given the last id alone, by expectation
-maximisation, then attention, by gradient descent.
+Everything is learned from all training texts.  Spark counts ids and neighbouring
+ids.  The mixture given the last id alone comes first, by expectation maximisation:
+each round sums what the experts explain over the table of neighbouring ids.
+Attention follows, by gradient descent: in each pass every task goes through its own
+texts from the same start, and the changes are averaged, those of an id's embedding
+by how often each task met it.
 
 Next to the model's score stands a baseline: smoothed counts of whole words over
 all training texts.  Frequent words, of which there is a fixed number, are
@@ -22,10 +24,11 @@ Null and empty texts consist of the end alone.
 
 from __future__ import annotations
 
+import copy
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +42,23 @@ from urbanflow.sources.tables import persist_result
 STRIDE = 16
 WIDTH = 16
 EXPERTS = 32
-#: Most training texts, and ids of them, that attention and mixture are trained on.
-SAMPLE_TEXTS = 3_000
-SAMPLE_IDS = 600_000
+#: Rounds of expectation maximisation, and passes of gradient descent over the training texts.
+ROUNDS = 40
+PASSES = 3
+#: Ids that a task learns from at least, so that many small files do not leave each task a few steps.
+TASK_IDS = 1_000_000
 #: Most pairs of neighbouring ids that are kept; rarer ones are left to the mixture.
 KEPT_PAIRS = 1_000_000
 DISCOUNT = 0.75
 _SLOT_BITS = 21
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 200_000
-#: Distinct words that a task counts before it passes them on.
+#: Distinct words, and pairs of neighbouring ids, that a task counts before it passes them on.
 HELD_WORDS = 300_000
+HELD_PAIRS = 2_000_000
+#: Sums over tasks are taken in whole multiples of one part in so many, so that their order does not matter.
+_PARTS = 1 << 16
+_LEARNED = ("embed", "query", "key", "value", "seen")
 _END = b""
 
 
@@ -128,46 +137,60 @@ class AttentionModel:
         np.exp(logits, out=logits)
         return logits / logits.sum(-1, keepdims=True)
 
-    def fit(self, texts: list[np.ndarray], rounds: int = 40, epochs: int = 3, batch: int = 1024, rate: float = 0.02) -> None:
-        """Train first the mixture given the last id alone, then the attention that corrects it."""
-        xs, ys = self.windows(texts)
-        there = ys >= 0
-        self.fit_mixture(xs[:, STRIDE:][there], ys[there], rounds)
-        rng, names = np.random.default_rng(1), ("embed", "query", "key", "value", "seen")
-        moments = {n: np.zeros_like(getattr(self, n)) for n in names}
-        for _ in range(epochs):
-            for part in np.array_split(rng.permutation(len(xs)), max(len(xs) // batch, 1)):
-                x, y = xs[part], ys[part]
-                tables = self.tables()
-                weights, attended = self.attend(x, tables)
-                gates = self.mixture(x, attended)
-                blame = gates * self.experts[y]
-                blame /= np.maximum(blame.sum(-1, keepdims=True), 1e-30)
-                weight = np.where(y >= 0, self.left[np.minimum(x[:, STRIDE:], self.size - 1)], 0)
-                push = (blame - gates) * (weight / max(weight.sum(), 1e-9))[..., None]
-                for name, change in self.gradients(x, weights, attended, tables, push).items():
-                    moments[name] = 0.95 * moments[name] + 0.05 * change ** 2
-                    getattr(self, name)[...] += rate * change / (np.sqrt(moments[name]) + 1e-6)
-
-    def fit_mixture(self, last: np.ndarray, following: np.ndarray, rounds: int) -> None:
-        """Expectation maximisation of the mixture weights of each last id and of the experts' distributions."""
-        pairs, times = np.unique(last * self.size + following, return_counts=True)
-        last, following = pairs // self.size, pairs % self.size
-        times = times * self.left[last]  # the mixture only has to explain what the pair counts leave
-        order = np.argsort(following, kind="stable")
-        starts, ends = (np.flatnonzero(np.diff(a, prepend=-1)) for a in (last, following[order]))
-        gates = np.full((self.size, EXPERTS), 1 / EXPERTS, dtype=np.float32)
+    def fit(self, texts: list[np.ndarray], rounds: int = ROUNDS, epochs: int = PASSES) -> None:
+        """Train in memory, first the mixture given the last id alone, then the attention that corrects it."""
+        pairs, times = neighbours(texts, self.size)
         for _ in range(rounds):
-            blame = gates[last] * self.experts[following]
-            blame *= (times / np.maximum(blame.sum(1), 1e-30))[:, None]
-            share = blame.sum(0) / blame.sum()
-            gates[:] = share
-            found = np.add.reduceat(blame, starts) + 2 * share
-            gates[last[starts]] = found / found.sum(1, keepdims=True)
-            expected = 200 * self.prior[:, None] * np.ones(EXPERTS)
-            expected[following[order][ends]] += np.add.reduceat(blame[order], ends)
-            self.experts = self.normalised(expected)
-        self.last[:-1] = np.log(gates)
+            blame = explained(pairs, times, np.exp(self.last), self.experts, self.left)
+            by_last, by_following = np.zeros((2, self.size, EXPERTS))
+            add_by(by_last, pairs // self.size, blame)
+            add_by(by_following, pairs % self.size, blame)
+            self.mix(by_last, by_following)
+        rng, moments = np.random.default_rng(1), self.moments()
+        for _ in range(epochs):
+            self.descend(texts, rng, moments)
+
+    def mix(self, by_last: np.ndarray, by_following: np.ndarray) -> None:
+        """Set the mixture weights of each last id and the experts' distributions from what each expert explains."""
+        share = by_last.sum(0) + 1e-6
+        share /= share.sum()
+        found = by_last + 2 * share
+        self.last[:-1] = np.log(found / found.sum(1, keepdims=True))
+        self.experts = self.normalised(200 * self.prior[:, None] + by_following)
+
+    def moments(self) -> dict[str, np.ndarray]:
+        return {n: np.zeros_like(getattr(self, n)) for n in _LEARNED}
+
+    def descend(self, texts: list[np.ndarray], rng: np.random.Generator, moments: dict[str, np.ndarray],
+                batch: int = 1024, rate: float = 0.02) -> np.ndarray:
+        """Go once through all windows of the texts; returns how often each row of ``rows`` was used."""
+        xs, ys = self.windows(texts)
+        for part in np.array_split(rng.permutation(len(xs)), max(len(xs) // batch, 1)):
+            x, y = xs[part], ys[part]
+            tables = self.tables()
+            weights, attended = self.attend(x, tables)
+            gates = self.mixture(x, attended)
+            blame = gates * self.experts[y]
+            blame /= np.maximum(blame.sum(-1, keepdims=True), 1e-30)
+            weight = np.where(y >= 0, self.left[np.minimum(x[:, STRIDE:], self.size - 1)], 0)
+            push = (blame - gates) * (weight / max(weight.sum(), 1e-9))[..., None]
+            for name, change in self.gradients(x, weights, attended, tables, push).items():
+                moments[name] = 0.95 * moments[name] + 0.05 * change ** 2
+                getattr(self, name)[...] += rate * change / (np.sqrt(moments[name]) + 1e-6)
+        used = np.full(len(self.rows()), len(xs))
+        used[:self.size + 1] = np.bincount(xs.ravel(), minlength=self.size + 1)
+        return used
+
+    def rows(self) -> np.ndarray:
+        """What gradient descent learns, as rows of one width; the embeddings come first."""
+        return np.concatenate([getattr(self, n).reshape(-1, WIDTH) for n in _LEARNED])
+
+    def change(self, rows: np.ndarray) -> None:
+        """Add ``rows`` to what ``rows()`` returns."""
+        for n in _LEARNED:
+            own = getattr(self, n)
+            own += rows[:own.size // WIDTH].reshape(own.shape)
+            rows = rows[own.size // WIDTH:]
 
     def gradients(self, x, weights, attended, tables, push) -> dict[str, np.ndarray]:
         """Gradients of the attention's parameters; ``push`` is the wanted change of the mixture's logits."""
@@ -208,6 +231,44 @@ class AttentionModel:
         return np.add.reduceat(logs, firsts)
 
 
+def neighbours(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring ids (first * size + second), start and end of each text included, and their counts."""
+    ids = np.concatenate([part for t in texts for part in ([size - 2], t, [size - 1])]).astype(np.int64)
+    pairs = ids[:-1] * size + ids[1:]
+    return np.unique(pairs[ids[:-1] != size - 1], return_counts=True)
+
+
+def explained(pairs: np.ndarray, times: np.ndarray, gates: np.ndarray, experts: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """How many of each pair's occurrences each expert explains, of those that the pair counts leave."""
+    last, following = pairs // len(experts), pairs % len(experts)
+    blame = gates[last] * experts[following]
+    return blame * (times * left[last] / np.maximum(blame.sum(1), 1e-30))[:, None]
+
+
+def add_by(sums: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``sums`` that its key names."""
+    if len(keys):
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        sums[keys[order][starts]] += np.add.reduceat(values[order], starts, dtype=np.float64)
+
+
+def _sum_over_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, width: int) -> np.ndarray:
+    """Sum of the arrays (``size`` x ``width``) that ``task`` makes of each partition."""
+    names = [f"v{k}" for k in range(width)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.rint(task(batches) * _PARTS).astype(np.int64)
+        there = np.flatnonzero(found.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(c) for c in found[there].T)], ["row", *names])
+
+    summed = (rows.mapInArrow(run, "row bigint, " + ", ".join(f"{n} bigint" for n in names))
+              .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toArrow())
+    out = np.zeros((size, width))
+    out[summed["row"].to_numpy()] = np.stack([summed[n].to_numpy() for n in names], 1) / _PARTS
+    return out
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (binary) and ``times`` over all rows of ``body``; the empty word counts the ends."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,28 +355,78 @@ def _baseline(docs: DataFrame, counts: DataFrame, total: int, distinct: int) ->
                     (F.col("base") + F.coalesce(F.col("more_base") / F.col("rows"), F.lit(0.0))).alias("base_score")))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], path: str, many: int = 256) -> Iterator[list[np.ndarray]]:
+    """Ids of the texts in the first column, ``many`` texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, many):
+            yield [np.frombuffer(i, "<u4").astype(np.int64) for i in encoder(path).encode(batch.column(0).slice(at, many).to_pylist())]
+
+
+def neighbour_counts(texts: DataFrame, path: str, size: int) -> DataFrame:
+    """``pair`` (first * size + second) and ``times`` of all neighbouring ids in the texts, across words too."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        for ids in _encoded(batches, path):
+            pairs, times = neighbours(ids, size)
+            held, place = np.unique(np.concatenate([held, pairs]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, times])).astype(np.int64)
+            if len(held) > HELD_PAIRS:
+                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], ["pair", "times"])
+                held, counts = held[:0], counts[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], ["pair", "times"])
+
+    summed = texts.select("body").mapInArrow(count, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
+    return persist_result(summed.sortWithinPartitions("pair"), "neighbour-counts")
+
+
+def fit_mixture(model: AttentionModel, pairs: DataFrame, rounds: int = ROUNDS) -> None:
+    """Expectation maximisation over a table of neighbouring ids (``pair``, ``times``)."""
+    size = model.size
+    for _ in range(rounds):
+        state = pairs.sparkSession.sparkContext.broadcast((np.exp(model.last), model.experts, model.left))
+
+        def expect(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            out = np.zeros((2 * size, EXPERTS))
+            for batch in batches:
+                pair = batch.column(0).to_numpy()
+                blame = explained(pair, batch.column(1).to_numpy(), *state.value)
+                add_by(out[:size], pair // size, blame)
+                add_by(out[size:], pair % size, blame)
+            return out
+
+        found = _sum_over_tasks(pairs, expect, 2 * size, EXPERTS)
+        model.mix(found[:size], found[size:])
+        state.destroy()
+
+
+def fit_attention(model: AttentionModel, texts: DataFrame, path: str, passes: int = PASSES) -> None:
+    """Gradient descent over all windows of all texts; tasks learn side by side and their changes are averaged."""
+    for turn in range(passes):
+        start = texts.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            own, before = copy.deepcopy(start.value), start.value.rows()
+            rng, moments, used = np.random.default_rng(turn), own.moments(), np.zeros(len(before))
+            for ids in _encoded(batches, path):
+                used += own.descend(ids, rng, moments)
+            return np.hstack([(own.rows() - before) * used[:, None], used[:, None]])
+
+        found = _sum_over_tasks(texts.select("body"), learn, len(model.rows()), WIDTH + 1)
+        model.change(found[:, :-1] / np.maximum(found[:, -1:], 1))
+        start.destroy()
+
+
 def train_model(texts: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
-    """A model of the training texts (``id``, ``body``) with the given word counts."""
+    """A model of the training texts (``body``) with the given word counts."""
     size = encoder(path).tokenizer.get_vocab_size()
     ids, pairs, times = subword_counts(counts.where(F.length("word") > 0), path, size)
-    ids[size - 1] += texts.count()
-    some = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS).distinct()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [i[:4 * SAMPLE_IDS] for i in encoder(path).encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "ids"])
-
-    rows = texts.select("id", "body").join(F.broadcast(some), "id").mapInArrow(encode, "id bigint, ids binary").toArrow()
-    sample, used = [], 0
-    for _, packed in sorted(zip(rows["id"].to_pylist(), rows["ids"].to_pylist()), key=lambda r: r[0]):
-        if used < SAMPLE_IDS:
-            sample.append(np.frombuffer(packed, "<u4").astype(np.int64)[:SAMPLE_IDS - used])
-            used += len(sample[-1])
+    many = texts.count()
+    ids[size - 1] += many
     model = AttentionModel(ids)
     model.add_pairs(pairs, times, ids)
-    if sample:
-        model.fit(sample)
+    if many:
+        fit_mixture(model, neighbour_counts(texts, path, size))
+        fit_attention(model, texts.coalesce(max(int(ids.sum()) // TASK_IDS, 1)), path)
     return model
 
 
