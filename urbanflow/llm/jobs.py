@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import chat, decontaminate, jaccard_join, language_model, line_dedup, main_text, packing, quality_classifier, quality_rules, toxicity
+from urbanflow.llm import chat, decontaminate, jaccard_join, language_model, line_dedup, main_text, packing, piece_codec, quality_classifier, quality_rules, simplex_clusters, toxicity
 from urbanflow.sources.tables import read_table
 
 
@@ -82,3 +82,17 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = language_model.score_texts(read_table(spark, root, "documents"), ~held_out)
     return scores.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of k-means, with squared distances and a digest of its centroid."""
+    found = simplex_clusters.cluster_vectors(read_table(spark, root, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text that they decode to."""
+    ids = piece_codec.encode_texts(read_table(spark, root, "documents"))
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                      F.sha2(piece_codec.decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
