@@ -11,7 +11,8 @@ The resulting plan is small however many documents there are; each piece then
 looks up its place by its number among the pieces of its length.
 
 A null text is an empty one: it has only the end token.  Repeated rows are packed
-as often as they occur.
+as often as they occur, an empty table has no pieces, and very long texts are
+encoded one at a time.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ from urbanflow.sources.tables import persist_result
 
 CAPACITY = 4096
 END_ID = 1
-#: Pieces that one task numbers.
+#: Parts in which the pieces of one length are numbered, and the pieces a part holds before there are more parts.
+BUCKETS = 64
 PIECES_PER_BUCKET = 200_000
+#: Texts whose ids a task holds at once.
+TEXTS_AT_ONCE = 128
 
 
 class RoomTree:
@@ -113,17 +117,23 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", to
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path).encode_one
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append(row + (np.frombuffer(part, dtype="<i4"),) if keep_ids else row)
-            columns = list(zip(*rows)) or [[] for _ in schema]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows, parts = [], []
+                some = batch.slice(first, TEXTS_AT_ONCE)
+                for doc, text in zip(some.column(0).to_pylist(), some.column(1)):
+                    ids = encode(text.as_py()) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                        if keep_ids:
+                            parts.append(part)
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
+                if keep_ids:
+                    offsets = np.cumsum([0] + [len(p) // 4 for p in parts], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     sql = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("body")).mapInArrow(cut, sql)
@@ -138,7 +148,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
     """
     spark = docs.sparkSession
     pieces = persist_result(token_pieces(docs, doc_id, text, tokenizer, capacity, end_id, keep_ids), "token-pieces")
-    buckets = pieces.count() // PIECES_PER_BUCKET + 1
+    buckets = max(BUCKETS, pieces.count() // PIECES_PER_BUCKET)
     pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     sizes = pieces.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_many"))
     before = F.sum("_many").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_many")
