@@ -2,24 +2,26 @@
 
 Snapping is a grid-cell equi-join: nodes are listed under the 3 x 3 cells
 around their own, with cells sized so that every node within ``max_m`` metres
-of a point is among its candidates.  Shortest paths are computed per source
-node in grouped tasks: Spark spreads the sources over tasks, and each task
-runs Dijkstra over the road graph, which is a size-checked broadcast.
+of a point is among its candidates.
+
+For shortest paths the map is cut into cells.  A task holds the links of one cell
+and the costs at which a block of starts enters it, and finds the costs at which
+they leave it; those enter the next cells in the next round, until no entry gets
+cheaper.  Paths are read off backwards, cell by cell.  Rounds grow with the cells
+that a path crosses, and no task or driver holds the whole graph.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-import uuid
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from urbanflow.functions.geo import SNAP_RADIUS_M, haversine
-from urbanflow.operators.joins import collect_small
+from urbanflow.sources.tables import LatestTable, persist_result
 
 METRES_PER_DEGREE = math.pi / 180.0 * SNAP_RADIUS_M
 
@@ -48,76 +50,143 @@ def snap_points(points: DataFrame, nodes: DataFrame, max_m: float = 1000.0) -> D
         "lat", "lon", F.col("b.node_id").alias("node_id"), F.col("b.d").alias("snap_m"))
 
 
-PATH_SCHEMA = T.StructType([
-    T.StructField("start_node", T.LongType()), T.StructField("end_node", T.LongType()),
-    T.StructField("cost", T.DoubleType()), T.StructField("length_m", T.DoubleType()),
-    T.StructField("n_edges", T.IntegerType()), T.StructField("path", T.ArrayType(T.LongType()))])
-
-_ADJ_CACHE: dict = {}
-
-
-def _adjacency(bc, key):
-    adj = _ADJ_CACHE.get(key)
-    if adj is None:
-        adj = {}
-        for u, v, w, length in bc.value:
-            adj.setdefault(u, []).append((v, w, length))
-        _ADJ_CACHE.clear()
-        _ADJ_CACHE[key] = adj
-    return adj
-
-
-def _dijkstra(adj, source, targets):
-    """Least-cost paths from one source until every target is settled."""
-    dist = {source: 0.0}
-    prev = {}
-    length = {source: 0.0}
-    left = set(targets)
-    heap = [(0.0, source)]
-    done = set()
-    while heap and left:
-        d, node = heapq.heappop(heap)
-        if node in done:
-            continue
-        done.add(node)
-        left.discard(node)
-        for nxt, w, ln in adj.get(node, ()):
-            nd = d + w
-            if nd < dist.get(nxt, math.inf):
-                dist[nxt] = nd
-                length[nxt] = length[node] + ln
-                prev[nxt] = node
-                heapq.heappush(heap, (nd, nxt))
-    out = []
-    for t in targets:
-        if t not in done:
-            out.append((source, t, None, None, None, None))
-            continue
-        path = [t]
-        while path[-1] != source:
-            path.append(prev[path[-1]])
-        path.reverse()
-        out.append((source, t, dist[t], length[t], len(path) - 1, path))
-    return out
-
-
-def shortest_paths(pairs: DataFrame, edges: DataFrame, weight: str = "time_s", max_edges: int = 20_000_000) -> DataFrame:
+#: Nodes of one cell of the road map, and starts that one task searches from.
+CELL_NODES = 1_000
+STARTS_AT_ONCE = 256
+
+
+def map_cells(nodes: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
+    """``node_id`` and the ``cell`` of a square grid over all nodes with about ``cell_nodes`` each."""
+    r = nodes.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
+    side = max(1, math.ceil(math.sqrt(r[4] / cell_nodes)))
+    at = [F.least(F.floor((F.col(c) - (low or 0)) / ((high or 0) - (low or 0) + 1e-9) * side), F.lit(side - 1)) for c, low, high in (("x", *r[:2]), ("y", *r[2:4]))]
+    return nodes.select("node_id", (at[0] * side + at[1]).alias("cell"))
+
+
+class CellCosts:
+    """Least costs from many starts to the nodes that the links of one cell reach.
+
+    ``given`` are costs at which starts enter the cell; a start itself enters at 0.
+    """
+
+    def __init__(self, links: pd.DataFrame, given: pd.DataFrame):
+        links = links.sort_values("v", kind="stable")
+        self.links = links
+        self.nodes = np.unique(np.concatenate([links["u"], links["v"], given["node"]]))
+        self.starts = np.unique(given["start_node"])
+        self.u, self.v = (np.searchsorted(self.nodes, links[c]) for c in "uv")
+        self.w = links["weight"].to_numpy()[:, None]
+        self.given = np.full((len(self.nodes), len(self.starts)), np.inf)
+        self.given[self.place(given["node"], given["start_node"])] = given["cost"]
+        self.cost = self.given.copy()
+        firsts = np.flatnonzero(np.diff(self.v, prepend=-1))
+        reached = self.v[firsts]
+        while len(firsts):
+            found = np.minimum.reduceat(self.cost[self.u] + self.w, firsts)
+            if not (found < self.cost[reached]).any():
+                break
+            self.cost[reached] = np.minimum(self.cost[reached], found)
+        self.last = np.full(self.cost.shape, -1)
+        link, start = np.nonzero((self.cost[self.u] + self.w == self.cost[self.v]) & (self.cost[self.v] < self.given[self.v]))
+        self.last[self.v[link], start] = link
+
+    def place(self, node: pd.Series, start: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        return np.searchsorted(self.nodes, node), np.searchsorted(self.starts, start)
+
+    def leaving(self) -> pd.DataFrame:
+        """Costs at which starts leave the cell, the last node inside and the metres from there."""
+        outside = np.zeros(len(self.nodes), dtype=bool)
+        outside[self.v[self.links["leaves"].to_numpy(bool)]] = True
+        node, start = np.nonzero(outside[:, None] & (self.last >= 0))
+        link = self.last[node, start]
+        return pd.DataFrame({"start_node": self.starts[start], "node": self.nodes[node], "cost": self.cost[node, start],
+                             "before": self.nodes[self.u[link]], "step_m": self.links["length"].to_numpy()[link]})
+
+    def walk_back(self, node: int, start: int) -> tuple[int, list[int], float]:
+        """Where the way to a node enters the cell, the nodes after that, and their length in metres."""
+        at, column, path, length = np.searchsorted(self.nodes, node), np.searchsorted(self.starts, start), [], 0.0
+        while (link := self.last[at, column]) >= 0:
+            path.append(int(self.nodes[at]))
+            length += float(self.links["length"].iat[link])
+            at = self.u[link]
+        return int(self.nodes[at]), path[::-1], length
+
+
+def shortest_paths(pairs: DataFrame, edges: DataFrame, nodes: DataFrame, weight: str = "time_s", keys: list[str] | None = None,
+                   cell_nodes: int = CELL_NODES) -> DataFrame:
     """Least-``weight`` directed paths for (start_node, end_node) pairs.
 
-    ``edges`` holds u, v, the weight and length (one row per directed link).
-    Returns cost, length_m, n_edges and the node path; nulls when unreachable,
-    and one node at cost 0 when both ends are equal.
+    ``edges`` holds u, v, the weight and length (one row per directed link), ``nodes``
+    node_id, x and y.  With ``keys``, columns of both other tables, each key value is
+    a network of its own.  Returns cost, length_m, n_edges and the node path; nulls
+    when unreachable, and one node at cost 0 when both ends are equal.
     """
-    spark = pairs.sparkSession
-    rows = collect_small(edges.select("u", "v", weight, "length"), max_edges)
-    bc = spark.sparkContext.broadcast([(int(r[0]), int(r[1]), float(r[2]), float(r[3])) for r in rows])
-    key = uuid.uuid4().hex
-
-    def per_source(pdf: pd.DataFrame) -> pd.DataFrame:
-        adj = _adjacency(bc, key)
-        src = int(pdf["start_node"].iloc[0])
-        res = _dijkstra(adj, src, [int(t) for t in pdf["end_node"].unique()])
-        return pd.DataFrame(res, columns=["start_node", "end_node", "cost", "length_m", "n_edges", "path"])
-
-    distinct = pairs.select("start_node", "end_node").distinct()
-    return distinct.groupBy("start_node").applyInPandas(per_source, PATH_SCHEMA)
+    keys = keys or []
+    pairs = persist_result(pairs.select(*keys, "start_node", "end_node").distinct(), "route-pairs")
+    cells = persist_result(map_cells(nodes, cell_nodes), "map-cells")
+    blocks = pairs.select("start_node").distinct().count() // STARTS_AT_ONCE + 1
+    group = [*keys, "cell", "block"]
+
+    def spread(df: DataFrame) -> DataFrame:
+        """Cells hold few bytes but much work, so small partitions are not merged."""
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
+
+    def in_cell(df: DataFrame, node: str) -> DataFrame:
+        here = cells.select(F.col("node_id").alias(node), "cell")
+        return df.join(here, node, "left").withColumn("cell", F.coalesce("cell", F.lit(0)))
+
+    ends = in_cell(edges.select(*keys, "u", "v", F.col(weight).cast("double").alias("weight"), "length"), "v").withColumnRenamed("cell", "to")
+    links = persist_result(in_cell(ends, "u").withColumn("leaves", F.col("to") != F.col("cell")).drop("to"), "cell-links")
+    links = links.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    types = ", ".join(f"{n} {t}" for n, t in pairs.select(*keys).dtypes) + ", " * bool(keys)
+
+    def named(found: pd.DataFrame, key: tuple) -> pd.DataFrame:
+        return found.assign(**dict(zip([*keys, "block"], [*key[:-2], key[-1]])))
+
+    def cross(key: tuple, given: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        return named(CellCosts(own, given).leaving(), key)
+
+    entries, place, facts = LatestTable("cell-entries"), [*group, "start_node", "node"], ["cost", "before", "step_m"]
+    starts = pairs.select(*keys, "start_node", F.pmod(F.hash("start_node"), F.lit(blocks)).alias("block"), F.col("start_node").alias("node")).distinct()
+    given = entries.write(in_cell(starts, "node").select(
+        *place, F.lit(0.0).alias("cost"), F.col("node").alias("before"), F.lit(0.0).alias("step_m"), F.lit(True).alias("nearer")))
+    while not given.where("nearer").isEmpty():
+        active = given.join(given.where("nearer").select(*group).distinct(), group, "left_semi")
+        left = spread(active).groupBy(*group).cogroup(spread(links).groupBy(*group)).applyInPandas(
+            cross, f"{types}block int, start_node bigint, node bigint, cost double, before bigint, step_m double")
+        both = given.select(*place, *facts, F.col("cost").alias("known")).unionByName(
+            in_cell(left, "node").withColumn("known", F.lit(None).cast("double")))
+        given = entries.write(both.groupBy(*place).agg(F.min(F.struct(*facts)).alias("best"), F.min("known").alias("known")).select(
+            *place, "best.*", (F.col("known").isNull() | (F.col("best.cost") < F.col("known"))).alias("nearer")))
+
+    def back(key: tuple, rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        entered, out = rows[~rows["wanted"]], []
+        if len(entered) < len(rows) and len(entered):
+            costs = CellCosts(own, entered)
+            came = dict(zip(zip(entered["start_node"], entered["node"]), zip(entered["before"], entered["step_m"])))
+            wanted = rows[rows["wanted"] & rows["node"].isin(costs.nodes) & rows["start_node"].isin(costs.starts)]
+            for start, node, end in zip(wanted["start_node"], wanted["node"], wanted["end_node"]):
+                cost = costs.cost[costs.place(node, start)]
+                if np.isfinite(cost):
+                    entry, part, length = costs.walk_back(node, start)
+                    before, step = came[start, entry]
+                    out.append((start, end, before, cost, length + step, part if before == entry else [entry, *part], before == entry))
+        return named(pd.DataFrame(out, columns=["start_node", "end_node", "at", "whole", "part_m", "part", "done"]), key)
+
+    pair, nothing = [*keys, "block", "start_node", "end_node"], F.array().cast("array<bigint>")
+    open_ = pairs.withColumns({"block": F.pmod(F.hash("start_node"), F.lit(blocks)), "at": F.col("end_node"), "cost": F.lit(None).cast("double"),
+                               "length_m": F.lit(0.0), "path": nothing})
+    ways = open_.limit(0)
+    while not open_.isEmpty():
+        walkers = in_cell(open_.select(*pair, F.col("at").alias("node")), "node").withColumn("wanted", F.lit(True))
+        labels = given.drop("nearer").withColumns({"end_node": F.col("node"), "wanted": F.lit(False)})
+        rows = labels.join(walkers.select(*group).distinct(), group, "left_semi").unionByName(walkers, allowMissingColumns=True)
+        parts = spread(rows).groupBy(*group).cogroup(spread(links).groupBy(*group)).applyInPandas(
+            back, f"{types}block int, start_node bigint, end_node bigint, at bigint, whole double, part_m double, part array<bigint>, done boolean")
+        walked = persist_result(open_.drop("at").join(parts, pair).select(
+            *pair, "at", F.coalesce("cost", "whole").alias("cost"), (F.col("length_m") + F.col("part_m")).alias("length_m"), F.concat("part", "path").alias("path"), "done"), "route-parts")
+        ways = ways.unionByName(walked.where("done").drop("done"))
+        open_ = walked.where("not done").drop("done")
+    return pairs.join(ways.drop("block", "at"), [*keys, "start_node", "end_node"], "left").select(
+        *keys, "start_node", "end_node", "cost", "length_m", F.when(F.col("path").isNotNull(), F.size("path")).alias("n_edges"),
+        F.concat(F.array("start_node"), "path").alias("path"))

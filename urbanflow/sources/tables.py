@@ -1,4 +1,4 @@
-"""Table access by name and the generic file sources and sinks."""
+"""Table access by name, the generic file sources and sinks, and tables that jobs write between steps."""
 
 from __future__ import annotations
 
@@ -45,3 +45,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 def persist_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a job's table to a fresh folder under the shared work root and read it back."""
     return write_table(df, run_dir(df.sparkSession, name), partition_by=partition_by)
+
+
+class LatestTable:
+    """A table that a loop writes anew in each round; the folder of the round before is removed.
+
+    Pass each round a plan that reads only the table that the last ``write`` returned.
+    """
+
+    def __init__(self, name: str):
+        self.name, self.path = name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self.path
+        self.path = run_dir(spark, self.name)
+        table = write_table(df, self.path)
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return table
