@@ -48,19 +48,25 @@ def persist_result(df: DataFrame, name: str, partition_by: list[str] | None = No
 
 
 class LatestTable:
-    """A table that a loop writes anew in each round; the folder of the round before is removed.
+    """A table that a job writes for its own next steps; only its latest version is kept.
 
-    Pass each round a plan that reads only the table that the last ``write`` returned.
+    Pass each round a plan that reads only the table that the last ``write`` returned,
+    and call ``remove`` once later results no longer read it.
     """
 
     def __init__(self, name: str):
-        self.name, self.path = name, None
+        self.name, self.path, self.spark = name, None, None
 
     def write(self, df: DataFrame) -> DataFrame:
-        spark, before = df.sparkSession, self.path
-        self.path = run_dir(spark, self.name)
-        table = write_table(df, self.path)
-        if before:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        path = run_dir(df.sparkSession, self.name)
+        table = write_table(df, path)
+        self.remove()
+        self.path, self.spark = path, df.sparkSession
         return table
+
+    def remove(self) -> None:
+        """Remove the folder that the last ``write`` made."""
+        if self.path:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.path = None
