@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanflow.llm.sizes import broadcast_known
-from urbanflow.sources.tables import persist_result
+from urbanflow.sources.tables import LatestTable, persist_result
 
 SHINGLE = 5
 RADIUS = 0.25
@@ -51,6 +51,9 @@ NEW_ORDERS = 3
 #: Shingles of large regions that a new order puts last; those of the largest regions come first.
 MAX_COMMON = 1_000_000
 
+#: Texts whose full sets a task holds at once.
+TEXTS_AT_ONCE = 256
+
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -122,8 +125,10 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Full packed sets of the texts with the given ids: ``id``, ``shingles``."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "shingles"])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                packed = pa.array([shingles(t.as_py()).tobytes() for t in part.column(1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), packed], ["id", "shingles"])
 
     return docs.join(ids, "id", "left_semi").mapInArrow(full, "id bigint, shingles binary")
 
@@ -143,7 +148,7 @@ def _new_leading(docs: DataFrame, ids: DataFrame, common: np.ndarray) -> DataFra
 def _measure(function, *columns: str):
     """A column with ``function`` of each row's values."""
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*row) for row in zip(*(a.to_pylist() for a in arrays))], pa.float64())
+        return pa.array([function(*(v.as_py() for v in row)) for row in zip(*arrays)], pa.float64())
 
     return F.arrow_udf(apply, T.DoubleType())(*columns)
 
@@ -151,10 +156,13 @@ def _measure(function, *columns: str):
 def _exact(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """``a``, ``b`` and their ``distance`` for the given pairs; each full set is built once."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = persist_result(_sets(docs, ids), "shingle-sets")
+    held = LatestTable("shingle-sets")
+    sets = held.write(_sets(docs, ids))
     joined = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "a_set"}), "a")
               .join(sets.withColumnsRenamed({"id": "b", "shingles": "b_set"}), "b"))
-    return persist_result(joined.select("a", "b", _measure(distance, "a_set", "b_set").alias("distance")), "distances")
+    distances = persist_result(joined.select("a", "b", _measure(distance, "a_set", "b_set").alias("distance")), "distances")
+    held.remove()
+    return distances
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,13 +230,14 @@ def _links(docs: DataFrame, points: DataFrame) -> DataFrame:
     found = spark.createDataFrame([], "a bigint, b bigint")
     rows = points.select("id", F.explode("leading").alias("region"))
     common, turn = np.empty(0, dtype=np.uint64), 0
+    kept_members, kept_stars = LatestTable("region-members"), LatestTable("pivot-distances")
     while True:
         regions = persist_result(_one_of_equal(rows), "regions")
-        members = persist_result(rows.join(broadcast_known(regions), "region"), "region-members")
+        members = kept_members.write(rows.join(broadcast_known(regions), "region"))
         stars = members.where("id != pivot").select("id", "pivot").distinct()
         stars = (stars.join(sketches, "id").join(sketches.select(F.col("id").alias("pivot"), F.col("n").alias("p_n"), F.col("sketch").alias("p_sketch")), "pivot")
                  .select("id", "pivot", _measure(least_distance, "n", "sketch", "p_n", "p_sketch").alias("least")))
-        stars = persist_result(stars, "pivot-distances")
+        stars = kept_stars.write(stars)
         exact = _exact(docs, stars.where(F.col("least") <= RADIUS).select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         found = found.union(exact.where(F.col("distance") <= RADIUS).select("a", "b"))
 
@@ -241,6 +250,8 @@ def _links(docs: DataFrame, points: DataFrame) -> DataFrame:
                                               (F.min("component") != F.max("component")).alias("open")).where("open").drop("open"))
         rest = rest.join(nearest, "region").where(~F.col("linked") | (F.col("far") >= F.col("nearest") - RADIUS)).drop("pivot", "nearest")
         rest = persist_result(rest, "region-rests")
+        kept_members.remove()
+        kept_stars.remove()
         kept = persist_result(_one_of_equal(rest).drop("pivot"), "rest-regions")
         rest = rest.join(broadcast_known(kept), "region")
 

@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Lower-case letters of Western European languages, then marks that start no special token or contraction.
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-;=-@\[-`{}~]*)")
 _ENCODERS: dict[str, "WordEncoder"] = {}
