@@ -41,10 +41,11 @@ def traffic_routes(trips: DataFrame, observations: DataFrame, nodes: DataFrame)
         F.first("path").alias("path"), F.first("route_time_s").alias("free_flow_s")), "hourly-pairs")
     network = persist_result(hourly_network(observations), "hourly-network")
     fastest = shortest_paths(pairs, network.withColumnRenamed("free_flow_s", "length"), nodes, "traffic_s", ["hour_of_day"])
-    return (pairs.join(fastest.select(*PAIR, F.col("path").alias("traffic_route"), F.col("cost").alias("traffic_s")), PAIR)
+    same = F.col("traffic_route") == F.col("path")
+    return (pairs.join(fastest.select(*PAIR, F.col("path").alias("traffic_route"), "cost"), PAIR)
             .join(priced(pairs, network, "traffic_s", PAIR, "free_flow_route_s"), PAIR)
-            .select(*PAIR, "traffic_route", "traffic_s", F.col("path").alias("free_flow_route"), "free_flow_s", "free_flow_route_s",
-                    (F.col("traffic_route") == F.col("path")).alias("same_route")))
+            .select(*PAIR, "traffic_route", F.when(same, F.col("free_flow_route_s")).otherwise(F.col("cost")).alias("traffic_s"),
+                    F.col("path").alias("free_flow_route"), "free_flow_s", "free_flow_route_s", same.alias("same_route")))
 
 
 def traffic_route_comparison(spark: SparkSession, root: str) -> DataFrame:
