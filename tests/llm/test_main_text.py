@@ -2,6 +2,7 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 
 from urbanflow.llm import main_text
 from urbanflow.sources.tables import read_table
@@ -36,3 +37,22 @@ def test_unseen_layout_and_odd_pages(spark):
     got = main_text.extract_main_text(pages)
     assert got.count() == pages.count() and got.where("text is null").count() == 0
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_rare_marked_pages_are_found(spark):
+    plain = "<html><body><div class='menu'><a href='/'>Home</a></div><p>Loose words of a page without marks.</p></body></html>"
+    marked = ("<html><body><nav><a href='/'>Home</a></nav><ARTICLE><p>A long paragraph of the story, with many words in it.</p>"
+              "<p>Another paragraph, which ends the story.</p></ARTICLE><footer>Contact us</footer></body></html>")
+    rows = [(i, None, marked if i % 50 == 7 else plain, "x") for i in range(200)] + [(7, None, marked, "x"), (None, None, None, "x"), (900, None, "", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    got = main_text.extract_main_text(pages, max_labelled=4).where("page_id % 50 = 7 or page_id = 900 or page_id is null").collect()
+    story = "A long paragraph of the story, with many words in it. Another paragraph, which ends the story."
+    assert sorted((r["page_id"] or -1, r["text"]) for r in got) == [(-1, ""), *sorted([(7, story), (7, story), (57, story), (107, story), (157, story)]), (900, "")]
+
+
+def test_pages_without_any_mark(spark):
+    schema = "page_id bigint, url string, html string"
+    with pytest.raises(ValueError, match="article or main"):
+        main_text.extract_main_text(spark.createDataFrame([(1, "u", "<p>No mark here.</p>")], schema))
+    empty = main_text.extract_main_text(spark.createDataFrame([(1, "u", None), (2, "u", "")], schema))
+    assert sorted((r["page_id"], r["text"]) for r in empty.collect()) == [(1, ""), (2, "")]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 #: Most pages that the field is trained on.
 MAX_LABELLED = 250
+_MARKED = r"(?i)<(article|main)[\s>]"
 BITS = 13
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small "
@@ -226,10 +227,18 @@ def main_text(html: str | None, field: tuple[np.ndarray, np.ndarray]) -> str:
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", html: str = "html", url: str = "url",
                       max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every page; trained on a bounded sample of the pages."""
-    ids = pages.where(F.col(html).isNotNull()).select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(max_labelled)
-    some = pages.join(F.broadcast(ids.distinct()), page_id, "left_semi").select(F.xxhash64(page_id).alias("k"), html)
-    field = pages.sparkSession.sparkContext.broadcast(fit_pages([r[html] for r in sorted(some.collect()) if r[html]]))
+    """``page_id``, ``url`` and the main ``text`` of every page; trained on a bounded sample of the marked pages.
+
+    Repeated rows each get their text.  Pages that hold something, but none of them
+    a marked main text, raise an error, as there is nothing to learn from.
+    """
+    marked = pages.where(F.col(html).rlike(_MARKED))
+    ids = marked.select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(max_labelled)
+    some = marked.join(F.broadcast(ids.distinct()), page_id, "left_semi").select(F.xxhash64(page_id).alias("k"), html)
+    learned = fit_pages([r[html] for r in sorted(some.collect())])
+    if not learned[0].any() and not pages.where(F.trim(html) != "").isEmpty():
+        raise ValueError("no page marks its main text with an article or main element")
+    field = pages.sparkSession.sparkContext.broadcast(learned)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
