@@ -41,6 +41,14 @@ def _publish(spark, folder, upto):
                 fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(f"{folder}/land/{p:03d}.parquet"))
 
 
+def _land_one_by_one(spark, rows, schema):
+    """A folder with one file for each row."""
+    folder = tempfile.mkdtemp(prefix="one-by-one-")
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
 def test_upsert_survives_stop_and_replay(spark, root_odd):
     rows = read_table(spark, root_odd, "ride_trips")
     path = tempfile.mkdtemp(prefix="upsert-") + "/target"
@@ -86,6 +94,15 @@ def test_ride_stream_matches_sql(spark, root_small):
     oracle.compare_in_duckdb(got, oracle.duck(root_small), inc.RIDE_STREAM_AREA_COUNTS_SQL)
 
 
+def test_bike_stream_takes_many_files_in_few_commits(spark):
+    hour = dt.datetime(2024, 1, 1, 8)
+    rows = [(i % 7, 5, hour, " Casual Member" if i % 7 < 2 else "annual") for i in range(9)]
+    folder = _land_one_by_one(spark, rows, "trip_id bigint, start_station_id int, start_time timestamp_ntz, user_type string")
+    got = jobs.bike_station_hour_stream(spark, folder, "*.parquet", f"{folder}-store", f"{folder}-ck")
+    assert [tuple(r) for r in got.collect()] == [(5, hour, 7, 2)]
+    assert jobs.SnapshotStore(spark, f"{folder}-store").version() + 1 <= jobs.MAX_BATCHES
+
+
 def test_bike_stream_resumes_and_drops_repeats(spark, root_odd):
     folder = _arrival_files(spark, root_odd, "bike_trips", "start_time", 3)
     base = tempfile.mkdtemp(prefix="bike-stream-")

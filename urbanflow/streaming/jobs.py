@@ -1,14 +1,17 @@
 """Structured Streaming jobs over files that arrive in a folder.
 
-Each job reads Parquet files as a stream (one file per micro-batch), keeps its
-state under a checkpoint folder, and publishes its result table to a
-:class:`SnapshotStore`.  Running a job again with the same folders resumes
+Each job reads Parquet files as a stream, keeps its state under a checkpoint
+folder, and publishes its result table to a :class:`SnapshotStore`.  Files that
+wait together are taken in a few micro-batches, since each one publishes the
+whole table again.  Running a job again with the same folders resumes
 from the last committed micro-batch; a batch replayed after a crash changes
 nothing, because the store records which batches it has applied.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +22,15 @@ from urbanflow.streaming.store import SnapshotStore
 from urbanflow.streaming.upsert import keep_latest
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files in ``folder`` matching ``pattern``, read as a stream in name order."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+#: Micro-batches that a run needs at most, however many files wait.
+MAX_BATCHES = 4
+
+
+def file_stream(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Parquet files in ``folder`` matching ``pattern``, read as a stream, oldest first."""
+    files = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    return (spark.readStream.schema(files.schema).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", max(1, math.ceil(len(files.inputFiles()) / MAX_BATCHES))).parquet(folder))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
