@@ -103,6 +103,17 @@ def test_bike_stream_takes_many_files_in_few_commits(spark):
     assert jobs.SnapshotStore(spark, f"{folder}-store").version() + 1 <= jobs.MAX_BATCHES
 
 
+def test_fleet_stream_takes_many_files_in_few_commits(spark):
+    # Made-up payloads of one car.
+    body = '{"Status": "Success", "Response": {"Cars": {"c1": {"ID": "c1", "Make": "M%d", "Seats": 4, "Location": [{"LocationID": 1}]}}}}'
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i), 200, body % i) for i in range(9)]
+    folder = _land_one_by_one(spark, rows, "payload_id bigint, fetched_at timestamp_ntz, http_status int, body string")
+    got = jobs.fleet_car_state_stream(spark, folder, "*.parquet", f"{folder}-store", f"{folder}-ck")
+    assert [tuple(r) for r in got.collect()] == [("c1", start + dt.timedelta(hours=8), "M8", None, 4, 9, 9)]
+    assert jobs.SnapshotStore(spark, f"{folder}-store").version() + 1 <= jobs.MAX_BATCHES
+
+
 def test_bike_stream_resumes_and_drops_repeats(spark, root_odd):
     folder = _arrival_files(spark, root_odd, "bike_trips", "start_time", 3)
     base = tempfile.mkdtemp(prefix="bike-stream-")
