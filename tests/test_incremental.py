@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_ride_stream_resumes_with_late_files(spark, root_odd):
     oracle.compare_in_duckdb(got, oracle.duck(root_odd), inc.RIDE_STREAM_AREA_COUNTS_SQL)
 
 
+def test_ride_stream_takes_many_files_in_few_commits_and_keeps_few_versions(spark):
+    schema = "trip_id string, received_at timestamp_ntz, pickup_community_area int, trip_start_timestamp timestamp_ntz, fare double"
+    start = dt.datetime(2024, 1, 1, 8)
+    # Every trip moves from area 1 to area 2 by a correction in a later file; the last file repeats old rows.
+    rows = [(f"t{i % 6}", start + dt.timedelta(days=i), 1 + i // 6, start, 1.0 + i // 6) for i in range(12)] + [("t0", start, 1, start, 1.0)]
+    folder = _land_one_by_one(spark, rows, schema)
+    got = jobs.ride_area_counts_stream(spark, folder, "*.parquet", f"{folder}-store", f"{folder}-ck")
+    assert [tuple(r) for r in got.collect()] == [(2, start, 6, 12.0)]
+    assert jobs.SnapshotStore(spark, f"{folder}-store").version() + 1 <= jobs.MAX_BATCHES
+    assert len([f for f in os.listdir(f"{folder}-store") if f.startswith("v")]) <= 2
+
+
 def test_ride_stream_matches_sql(spark, root_small):
     got = inc.ride_stream_area_counts(spark, root_small)
     oracle.compare_in_duckdb(got, oracle.duck(root_small), inc.RIDE_STREAM_AREA_COUNTS_SQL)

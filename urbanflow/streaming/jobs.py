@@ -10,6 +10,7 @@ nothing, because the store records which batches it has applied.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 from urbanflow.functions.time import floor_hour
 from urbanflow.sources import fleet
 from urbanflow.streaming.store import SnapshotStore
-from urbanflow.streaming.upsert import keep_latest
 
 
 #: Micro-batches that a run needs at most, however many files wait.
@@ -52,10 +52,35 @@ AREA_COUNTS = T.StructType([
     T.StructField("fares", T.LongType())])
 
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    return df.select("pickup_community_area", "hour", F.lit(sign).cast("bigint").alias("rides"),
-                     (F.lit(sign) * F.coalesce(F.col("fare"), F.lit(0.0))).alias("fare_total"),
-                     (F.lit(sign) * F.col("fare").isNotNull().cast("bigint")).alias("fares"))
+#: Stands for a missing arrival time, which any known one replaces.
+_NO_ARRIVAL = dt.datetime(1, 1, 1)
+
+
+def _contribution(df: DataFrame, prefix: str, sign: int) -> DataFrame:
+    area, hour, fare = (F.col(f"{prefix}{c}") for c in ("pickup_community_area", "hour", "fare"))
+    return df.select(area.alias("pickup_community_area"), hour.alias("hour"), F.lit(sign).cast("bigint").alias("rides"),
+                     (F.lit(sign) * F.coalesce(fare, F.lit(0.0))).alias("fare_total"),
+                     (F.lit(sign) * fare.isNotNull().cast("bigint")).alias("fares"))
+
+
+def merge_ride_versions(trips: DataFrame, rows: DataFrame) -> DataFrame:
+    """Current version of every trip, and what became of the stored one.
+
+    ``changed`` marks trips that ``rows`` brought or corrected; the columns
+    ``old_...`` hold the stored version, if ``old_received_at`` is there.
+    Stored and new rows meet in one aggregation.
+    """
+    values = [c for c in RIDE_STATE.names if c != "trip_id"]
+    both = trips.withColumn("_stored", F.lit(True)).unionByName(rows.withColumn("_stored", F.lit(False)))
+    arrived = F.when(~F.col("_stored"), F.col("received_at"))
+    pairs = both.groupBy("trip_id").agg(
+        *[F.max(F.when(F.col("_stored"), F.col(c))).alias(f"old_{c}") for c in values],  # one stored row per trip
+        *[(F.max(arrived) if c == "received_at" else F.max_by(c, arrived)).alias(f"new_{c}") for c in values])
+    changed = F.col("new_received_at").isNotNull() & (
+        F.col("old_received_at").isNull() | (F.col("new_received_at") > F.col("old_received_at")))
+    pairs = pairs.withColumn("changed", changed)
+    return pairs.select("trip_id", *[F.when(F.col("changed"), F.col(f"new_{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in values],
+                        "changed", *[f"old_{c}" for c in values])
 
 
 def apply_ride_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> None:
@@ -67,21 +92,21 @@ def apply_ride_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> N
     """
     if batch_id in store.applied():
         return
-    rows = batch.select("trip_id", "received_at", F.col("pickup_community_area").cast("int"),
+    rows = batch.select("trip_id", F.coalesce("received_at", F.lit(_NO_ARRIVAL).cast("timestamp_ntz")).alias("received_at"),
+                        F.col("pickup_community_area").cast("int"),
                         floor_hour("trip_start_timestamp").alias("hour"), F.col("fare").cast("double"))
-    trips = store.read("trips", RIDE_STATE)
-    merged = keep_latest(trips, rows, "trip_id", "received_at")
-    old = trips.alias("o")
-    changed = (merged.alias("n").join(old, "trip_id", "left")
-               .where(F.col("o.received_at").isNull() | (F.col("n.received_at") > F.col("o.received_at"))))
-    added = _contribution(changed.select("n.*"), 1)
-    removed = _contribution(changed.where(F.col("o.received_at").isNotNull()).select("o.*"), -1)
-    counts = (store.read("counts", AREA_COUNTS).unionByName(added).unionByName(removed)
-              .groupBy("pickup_community_area", "hour")
-              .agg(F.sum("rides").alias("rides"), F.sum("fare_total").alias("fare_total"),
-                   F.sum("fares").alias("fares"))
-              .where(F.col("rides") > 0))
-    store.commit({"trips": merged.repartition("trip_id"), "counts": counts}, [batch_id])
+    before = store.read("counts", AREA_COUNTS)
+
+    def counts(trips: DataFrame) -> DataFrame:
+        changed = trips.where("changed")
+        return (before.unionByName(_contribution(changed, "", 1))
+                .unionByName(_contribution(changed.where("old_received_at is not null"), "old_", -1))
+                .groupBy("pickup_community_area", "hour")
+                .agg(F.sum("rides").alias("rides"), F.sum("fare_total").alias("fare_total"),
+                     F.sum("fares").alias("fares"))
+                .where(F.col("rides") > 0))
+
+    store.commit({"trips": merge_ride_versions(store.read("trips", RIDE_STATE), rows), "counts": counts}, [batch_id])
 
 
 def ride_area_counts_stream(spark: SparkSession, folder: str, pattern: str, store_path: str,

@@ -9,6 +9,10 @@ previous version current; on restart it applies the same batches again, and
 because every merge here keeps the greatest version of a key, applying a batch
 twice gives the same table as applying it once.
 
+A run removes the versions that it wrote itself once they are two commits old,
+so the folder does not grow with the number of commits.  The version before the
+current one stays for those who are still reading it.
+
 The folder must live on storage that all executors share, normally under the
 session's ``spark.checkpoint.dir``.
 """
@@ -16,6 +20,7 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +33,7 @@ class SnapshotStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: list[int] = []
 
     # ------------------------------------------------------------------ markers
 
@@ -72,15 +78,28 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path}/v{v:08d}/{name}")
 
-    def commit(self, tables: dict[str, DataFrame], batches: list[str], extra: dict | None = None) -> int:
-        """Write every table as the next version, then its marker; return the version."""
+    def commit(self, tables: dict[str, DataFrame | Callable[[DataFrame], DataFrame]], batches: list[str],
+               extra: dict | None = None) -> int:
+        """Write every table as the next version, then its marker; return the version.
+
+        A function in place of a table gets the table written just before it, so
+        that figures drawn from that table do not compute it again.
+        """
         v = self.version() + 1
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.path}/v{v:08d}/{name}")
+        last = None
+        for name, table in tables.items():
+            path = f"{self.path}/v{v:08d}/{name}"
+            df = table(last) if callable(table) else table
+            df.write.mode("overwrite").parquet(path)
+            last = self.spark.read.schema(df.schema).parquet(path)
         marker = json.dumps({"version": v, "batches": sorted(batches), "extra": extra or {}})
         tmp = self._Path(f"{self.path}/_commits/.{v:08d}.json.tmp")
         out = self._fs.create(tmp, True)
         out.write(bytearray(marker.encode("utf-8")))
         out.close()
         self._fs.rename(tmp, self._Path(f"{self.path}/_commits/{v:08d}.json"))
+        for old in [w for w in self._written if w < v - 1]:
+            self._fs.delete(self._Path(f"{self.path}/v{old:08d}"), True)
+            self._written.remove(old)
+        self._written.append(v)
         return v
