@@ -75,6 +75,17 @@ def test_upsert_merges_late_rows_of_a_recorded_day(spark):
     assert upsert_by_day(spark, spark.createDataFrame(late, schema), path).version() == store.version() == 1
 
 
+def test_upsert_of_many_days_needs_few_commits(spark):
+    schema = "trip_id string, received_at timestamp_ntz, fare double"
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"t{i % 50}", start + dt.timedelta(days=i), float(i)) for i in range(64)]
+    store = upsert_by_day(spark, spark.createDataFrame(rows, schema), tempfile.mkdtemp(prefix="upsert-days-") + "/target",
+                          days_per_commit=1)
+    assert store.version() + 1 == 7  # 1, 1, 2, 4, ... days
+    found = {r["trip_id"]: r["fare"] for r in store.read("target", spark.createDataFrame([], schema).schema).collect()}
+    assert found == {f"t{i}": float(i + 50 if i < 14 else i) for i in range(50)}
+
+
 def test_upsert_matches_sql(spark, root_small):
     got = inc.ride_trips_upsert(spark, root_small)
     oracle.compare_in_duckdb(got, oracle.duck(root_small), inc.RIDE_TRIPS_UPSERT_SQL)

@@ -29,25 +29,33 @@ def upsert_by_day(spark: SparkSession, rows: DataFrame, store_path: str, key: st
 
     A committed version names each day with a digest of its rows.  Calling this
     again after a stop resumes where the last commit ended; a day that has
-    received late rows since is merged again.  Several day batches may share one
-    commit; since the merge keeps the greatest version per key, the target does
-    not depend on how days are grouped.
+    received late rows since is merged again.  A commit takes at least
+    ``days_per_commit`` days, and more until it brings as many rows as were
+    applied before, so the rows written in all stay in proportion to the input.
+    Since the merge keeps the greatest version per key, the target does not
+    depend on how days are grouped.
     ``stop_after_commits`` ends the run early (used to exercise restarts).
     """
     store = SnapshotStore(spark, store_path)
     day = F.date_format(F.col(order), "yyyy-MM-dd")
     found = rows.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("many"), F.sum(F.xxhash64(key, order) % 1_000_000_007).alias("digest"))
-    batches = {r["day"]: f"{r['day']}/{r['many']}/{r['digest']}" for r in found.where("day is not null").orderBy("day").collect()}
+    days = found.where("day is not null").orderBy("day").collect()
+    batches = {r["day"]: f"{r['day']}/{r['many']}/{r['digest']}" for r in days}
+    many = {r["day"]: r["many"] for r in days}
     done = store.applied()
     pending = [d for d, batch in batches.items() if batch not in done]
+    applied = sum(many.values()) - sum(many[d] for d in pending)
     commits = 0
-    for i in range(0, len(pending), days_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        chunk = pending[i:i + days_per_commit]
+    while pending and (stop_after_commits is None or commits < stop_after_commits):
+        take, brought = 0, 0
+        while take < len(pending) and (take < days_per_commit or brought < applied):
+            brought += many[pending[take]]
+            take += 1
+        chunk, pending = pending[:take], pending[take:]
         batch = rows.where(day.isin(chunk))
         merged = keep_latest(store.read("target", rows.schema), batch, key, order)
-        store.commit({"target": merged.repartition(key)}, [batches[d] for d in chunk])
+        store.commit({"target": merged}, [batches[d] for d in chunk])
+        applied += brought
         commits += 1
     return store
