@@ -76,3 +76,10 @@ ODD_CASES = [c for c in CASES if c[0] not in (bikes.station_hour_outflow_panel,)
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, root_odd, job, sql):
     oracle.compare_in_duckdb(job(spark, root_odd), oracle.duck(root_odd), sql)
+
+
+def test_profile_counts_distinct_values_without_widening_rows(spark, root_small):
+    df = spark.createDataFrame([(0.0, "a", None), (-0.0, "b", None), (1.5, "b", None), (None, None, None)], "x double, s string, empty int")
+    assert {tuple(r) for r in rides.distinct_values(df).collect()} == {("x", 2), ("s", 2)}
+    # An Expand step would copy every row, as wide as the table, once for each column.
+    assert "Expand" not in rides.ride_data_profile(spark, root_small)._jdf.queryExecution().toString()
