@@ -3,6 +3,7 @@ import re
 import numpy as np
 
 from urbanflow.llm import jaccard_join
+from urbanflow.sources import tables
 
 
 def grouped(texts):
@@ -74,3 +75,22 @@ def test_comparison_by_size_loses_no_link(spark, rng):
               if jaccard_join.distance(sets[i].tobytes(), sets[j].tobytes()) <= jaccard_join.RADIUS}
     assert linked and linked <= found
     assert len(found) < 3 * len(linked)
+
+
+def test_exact_distances_move_no_full_sets(spark, monkeypatch):
+    """Sets are larger than their texts, so neither a shuffle nor a stored table holds them."""
+    texts = [(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "x y"), (3, "x y"), (4, None)]
+    docs = spark.createDataFrame(texts, "id bigint, text string").selectExpr("id", "cast(text as binary) as text")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a bigint, b bigint")
+    written = []
+
+    def write(df, path, **options):
+        written.append(df)
+        return df
+
+    monkeypatch.setattr(tables, "write_table", write)
+    found = {(r.a, r.b, round(r.distance, 6)) for r in jaccard_join._exact(docs, pairs).collect()}
+    assert found == {(1, 2, 0.2), (1, 3, 1.0), (2, 3, 1.0)}
+    assert [df.columns for df in written] == [["id"], ["a", "b", "distance"]]
+    plan = written[1]._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert all("Python" not in line for line in plan[2:])  # sets are made after the last join

@@ -51,7 +51,7 @@ NEW_ORDERS = 3
 #: Shingles of large regions that a new order puts last; those of the largest regions come first.
 MAX_COMMON = 1_000_000
 
-#: Texts whose full sets a task holds at once.
+#: Texts whose sketches and leading shingles a task holds at once.
 TEXTS_AT_ONCE = 256
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -110,27 +110,15 @@ def _points(docs: DataFrame) -> DataFrame:
                         ("leading", pa.list_(pa.int64()))])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                s = shingles(text.as_py())
-                rows.append((i, len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), sketch(s), leading(s).view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-    return docs.mapInArrow(profile, "id bigint, n bigint, digest binary, sketch binary, leading array<bigint>")
-
-
-def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Full packed sets of the texts with the given ids: ``id``, ``shingles``."""
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                packed = pa.array([shingles(t.as_py()).tobytes() for t in part.column(1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), packed], ["id", "shingles"])
+                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
+                for i, text in zip(part.column(0).to_pylist(), part.column(1)):
+                    s = shingles(text.as_py())
+                    rows.append((i, len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), sketch(s), leading(s).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(full, "id bigint, shingles binary")
+    return docs.mapInArrow(profile, "id bigint, n bigint, digest binary, sketch binary, leading array<bigint>")
 
 
 def _new_leading(docs: DataFrame, ids: DataFrame, common: np.ndarray) -> DataFrame:
@@ -142,7 +130,7 @@ def _new_leading(docs: DataFrame, ids: DataFrame, common: np.ndarray) -> DataFra
             first = pa.array([leading(shingles(t.as_py()), late.value).view(np.int64) for t in batch.column(1)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), first], ["id", "leading"])
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(again, "id bigint, leading array<bigint>")
+    return docs.join(broadcast_known(ids), "id", "left_semi").mapInArrow(again, "id bigint, leading array<bigint>")
 
 
 def _measure(function, *columns: str):
@@ -153,16 +141,29 @@ def _measure(function, *columns: str):
     return F.arrow_udf(apply, T.DoubleType())(*columns)
 
 
+@F.arrow_udf(T.DoubleType())
+def _text_distance(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    """Jaccard distance of two texts; a second text that stays the same is cut into shingles once."""
+    found, known, packed = [], None, b""
+    for first, second in zip(firsts, seconds):
+        text = second.as_py()
+        if text != known:
+            known, packed = text, shingles(text).tobytes()
+        found.append(distance(shingles(first.as_py()).tobytes(), packed))
+    return pa.array(found, pa.float64())
+
+
 def _exact(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``a``, ``b`` and their ``distance`` for the given pairs; each full set is built once."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = LatestTable("shingle-sets")
-    sets = held.write(_sets(docs, ids))
-    joined = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "a_set"}), "a")
-              .join(sets.withColumnsRenamed({"id": "b", "shingles": "b_set"}), "b"))
-    distances = persist_result(joined.select("a", "b", _measure(distance, "a_set", "b_set").alias("distance")), "distances")
-    held.remove()
-    return distances
+    """``a``, ``b`` and their ``distance`` for the given pairs.
+
+    Full sets are larger than their texts and do not compress, so texts move to the
+    pairs and become sets only where they are compared.  Texts in no pair stay where they are.
+    """
+    ids = persist_result(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-texts")
+    texts = docs.join(broadcast_known(ids), "id", "left_semi")
+    first, second = (texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("a", "b"))
+    joined = pairs.join(first, "a").join(second, "b")
+    return persist_result(joined.select("a", "b", _text_distance("a_text", "b_text").alias("distance")), "distances")
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
