@@ -1,6 +1,9 @@
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from urbanflow.llm import quality_rules
 
 
@@ -46,3 +49,15 @@ def test_limits_adapt_to_the_group(spark, rng):
 
 def test_empty_table(small_documents):
     assert quality_rules.keep_good(small_documents.limit(0)).count() == 0
+
+
+def test_texts_of_a_batch_are_copied_one_at_a_time():
+    texts = pa.array([b"some words " * 2000] * 400)
+    tracemalloc.start()
+    try:
+        found = quality_rules._stats.func(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 400 and found[0]["n_words"].as_py() == 4000
+    assert peak < texts.nbytes / 2

@@ -70,7 +70,7 @@ def text_stats(text: bytes | None) -> tuple[int, ...]:
 
 @F.arrow_udf(STATS)
 def _stats(texts: pa.Array) -> pa.Array:
-    columns = zip(*map(text_stats, texts.to_pylist())) if len(texts) else [()] * len(_COUNTS)
+    columns = zip(*(text_stats(t.as_py()) for t in texts)) if len(texts) else [()] * len(_COUNTS)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], _COUNTS)
 
 
