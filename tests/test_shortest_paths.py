@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import pandas as pd
+
+from urbanflow.operators import graph
 from urbanflow.operators.graph import shortest_paths
 
 
@@ -41,3 +44,23 @@ def test_paths_of_two_networks_equal_those_of_the_whole_graph(spark):
         assert r["path"][0] == r["start_node"] and r["path"][-1] == r["end_node"] and r["n_edges"] == len(steps)
         assert math.isclose(r["cost"], want) and math.isclose(sum(links[s][0] for s in steps), want)
         assert math.isclose(r["length_m"], sum(links[s][1] for s in steps))
+
+
+def test_a_cell_is_searched_from_its_entries_however_many_starts_pass(monkeypatch):
+    searched = []
+
+    class Counted(graph.CellCosts):
+        def __init__(self, links, sources):
+            super().__init__(links, sources)
+            searched.extend(self.sources)
+
+    monkeypatch.setattr(graph, "CellCosts", Counted)
+    links = pd.DataFrame([(1, 3, 5.0, 50.0), (2, 3, 1.0, 10.0), (3, 4, 2.0, 20.0)], columns=["u", "v", "weight", "length"]).assign(leaves=False)
+    starts = range(100, 400)
+    entered = pd.DataFrame([(s, n, n, 10.0 if (s % 2 == 0) == (n == 1) else 20.0, n - 50, 7.0, False) for s in starts for n in (1, 2)],
+                           columns=["start_node", "end_node", "node", "cost", "before", "step_m", "wanted"])
+    wanted = pd.DataFrame({"start_node": starts, "end_node": 4, "node": 4, "wanted": True})
+    found = graph.read_back(pd.concat([entered, wanted]), links).set_index("start_node")
+    assert searched == [1, 2]
+    assert all((list(r["part"]), r["whole"], r["part_m"], r["at"], r["done"]) == (([1, 3, 4], 17.0, 77.0, -49, False) if s % 2 == 0 else ([2, 3, 4], 13.0, 37.0, -48, False))
+               for s, r in found.iterrows()) and len(found) == len(starts)
