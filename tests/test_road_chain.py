@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from urbanflow.operators.graph import snap_points
 from urbanflow.plans import roads, routing
@@ -100,3 +101,16 @@ def test_lane_counts_are_filled_with_the_class_mode(spark, road):
         [("a", ["2"]), ("a", ["2", "x"]), ("a", ["3", "4"]), ("a", None), ("a", ["x"]), ("b", None)])]
     got = [r["lanes_filled"] for r in roads.clean_edges(rows_like(spark, base, rows)).orderBy("u").collect()]
     assert got == [2.0, 2.0, 3.5, 2.0, 2.0, 1.0]
+
+
+def test_steps_of_a_route_stay_in_as_many_tasks_as_the_trips(spark, road, tmp_path):
+    """The road has many more links than the few trips use, so the trips are the smaller table."""
+    links = read_table(spark, road, "road_edges")
+    more = links.where("u = 1 and key = 0").drop("u", "v").crossJoin(spark.range(20_000).select((F.col("id") + 100).alias("u"), (F.col("id") + 101).alias("v")))
+    links.unionByName(more).write.parquet(f"{tmp_path}/road_edges.parquet")
+    read_table(spark, road, "weather_hourly").write.parquet(f"{tmp_path}/weather_hourly.parquet")
+    trips = spark.createDataFrame([(str(k), [1, 2, 3, 4], 600, 300.0, datetime(2023, 6, 1, 8)) for k in range(400)],
+                                  "trip_id string, path array<bigint>, trip_seconds int, route_time_s double, trip_start_timestamp timestamp_ntz")
+    trips.repartition(4).write.parquet(f"{tmp_path}/trips")
+    seen = routing.segment_observations(spark, str(tmp_path), spark.read.parquet(f"{tmp_path}/trips"))
+    assert seen.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count")).first()[:] == (4, 1200)
