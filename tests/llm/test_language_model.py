@@ -30,6 +30,44 @@ def test_model_is_a_distribution_and_windows_do_not_matter():
         assert np.allclose((gates @ model.experts.T).sum(-1), 1, atol=1e-3)
 
 
+def test_gradients_are_exact_and_only_for_ids_that_are_met():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 12, n) for n in (0, 3, 16, 50)]
+    model = language_model.AttentionModel(np.bincount(np.concatenate(texts), minlength=4000).astype(float))
+    for name in ("embed", "query", "key", "value", "seen"):
+        setattr(model, name, getattr(model, name).astype(np.float64))
+    x, y = model.windows(texts)
+    ids, place = np.unique(x, return_inverse=True)
+    changes = model.gradients(x, y, ids, place.reshape(x.shape))
+    assert changes["embed"].shape == (len(ids), language_model.WIDTH) and len(ids) < 20
+
+    def gain() -> float:
+        gates = model.mixture(x, model.attend(x, model.tables())[1])
+        return np.log((gates * model.experts[y]).sum(-1))[y >= 0].mean()
+
+    for name, change in changes.items():
+        rows, values = ids[ids < model.size] if name == "embed" else slice(None), getattr(model, name)
+        way = rng.normal(size=values[rows].shape)
+        before = values.copy()
+        values[rows] += 1e-4 * way
+        more = gain()
+        values[...] = before
+        values[rows] -= 1e-4 * way
+        slope = (more - gain()) / 2e-4
+        values[...] = before
+        assert np.isclose((change[:len(way)] * way).sum(), slope, rtol=1e-3, atol=1e-6), name
+
+
+def test_texts_are_encoded_once(spark):
+    texts = spark.createDataFrame([(1, b"The red, red house"), (2, None), (3, b"")], "id bigint, body binary")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    size = encoder(path).tokenizer.get_vocab_size()
+    known = language_model.with_ids(texts, path, size)
+    assert language_model.with_ids(known, "no such file", size) is known
+    got = {r.id: np.frombuffer(r.ids, np.uint16).tolist() for r in known.collect()}
+    assert got == {1: np.frombuffer(encoder(path).encode_one(b"The red, red house"), "<u4").tolist(), 2: [], 3: []}
+
+
 def test_baseline_matches_word_counts(spark, small_documents, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
     extra = spark.createDataFrame([(None, "The the"), (70001, None), (70002, ""), (70003, "the rare-word x"), (70003, "the rare-word x")], "doc_id bigint, text string")

@@ -8,7 +8,7 @@ they leave (absolute discounting).
 Windows overlap by half, so every id is scored once with at least half a window
 of context, many windows at a time.  An end id closes each text and is scored too.
 
-Everything is learned from all training texts.  Spark counts ids and neighbouring
+Everything is learned from all training texts, whose ids are made once.  Spark counts ids and neighbouring
 ids.  The mixture given the last id alone comes first, by expectation maximisation:
 each round sums what the experts explain over the table of neighbouring ids.
 Attention follows, by gradient descent: in each pass every task goes through its own
@@ -117,25 +117,28 @@ class AttentionModel:
             targets.append(y.reshape(-1, STRIDE))
         return np.concatenate(inputs), np.concatenate(targets)
 
-    def attend(self, x: np.ndarray, tables: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Attention weights of the new ids over their window, and the attended values."""
-        query, key, value = tables
-        weights = np.exp(np.matmul(query[x[:, STRIDE:]], key[x].transpose(0, 2, 1)))
+    def attend(self, x: np.ndarray, tables: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """Attention weights of the new ids over their window, the attended values, the sums of the weights, and what ``x`` finds in ``tables``."""
+        query, key, value = found = tables[0].take(x[:, STRIDE:], 0), tables[1].take(x, 0), tables[2].take(x, 0)
+        weights = np.matmul(query, key.transpose(0, 2, 1))
+        np.exp(weights, out=weights)
         weights *= self.causal
-        summed = np.matmul(weights, value[x])
-        return weights, summed[..., :-1] / summed[..., -1:]
+        summed = np.matmul(weights, value)
+        return weights, summed[..., :-1] / summed[..., -1:], summed[..., -1:], found
 
-    def tables(self) -> tuple[np.ndarray, ...]:
-        """Queries, keys and values of every id; the last value column counts the attended ids and is 0 for padding."""
-        real = np.ones((self.size + 1, 1), dtype=np.float32)
+    def tables(self, ids: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
+        """Queries, keys and values of ``ids``; the last value column counts the attended ids and is 0 for padding."""
+        embed, real = self.embed[ids], np.ones((self.size + 1, 1), dtype=np.float32)
         real[-1] = 0
-        return (self.embed @ self.query * WIDTH ** -0.5, self.embed @ self.key, np.hstack([self.embed @ self.value, real]))
+        return (embed @ self.query * WIDTH ** -0.5, embed @ self.key, np.hstack([embed @ self.value, real[ids]]))
 
     def mixture(self, x: np.ndarray, attended: np.ndarray) -> np.ndarray:
         """Weights of the experts for each new id of each window."""
-        logits = attended @ self.seen + self.last[x[:, STRIDE:]]
-        np.exp(logits, out=logits)
-        return logits / logits.sum(-1, keepdims=True)
+        gates = attended @ self.seen
+        gates += self.last.take(x[:, STRIDE:], 0)
+        np.exp(gates, out=gates)
+        gates /= (gates @ np.ones(EXPERTS, dtype=np.float32))[..., None]
+        return gates
 
     def fit(self, texts: list[np.ndarray], rounds: int = ROUNDS, epochs: int = PASSES) -> None:
         """Train in memory, first the mixture given the last id alone, then the attention that corrects it."""
@@ -158,25 +161,30 @@ class AttentionModel:
         self.last[:-1] = np.log(found / found.sum(1, keepdims=True))
         self.experts = self.normalised(200 * self.prior[:, None] + by_following)
 
-    def moments(self) -> dict[str, np.ndarray]:
-        return {n: np.zeros_like(getattr(self, n)) for n in _LEARNED}
+    def moments(self) -> dict:
+        """Running mean squares of the gradients, the number of steps, and the step that last met each id."""
+        return {n: np.zeros_like(getattr(self, n)) for n in _LEARNED} | {"steps": 0, "met": np.zeros(self.size + 1, dtype=np.int64)}
 
-    def descend(self, texts: list[np.ndarray], rng: np.random.Generator, moments: dict[str, np.ndarray],
-                batch: int = 1024, rate: float = 0.02) -> np.ndarray:
-        """Go once through all windows of the texts; returns how often each row of ``rows`` was used."""
+    def descend(self, texts: list[np.ndarray], rng: np.random.Generator, moments: dict, batch: int = 1024, rate: float = 0.02) -> np.ndarray:
+        """Go once through all windows of the texts; returns how often each row of ``rows`` was used.
+
+        A step touches only the embeddings of its own ids.  The mean squares of the others
+        shrink by as many steps as they were away once they are met again.
+        """
         xs, ys = self.windows(texts)
+        place = np.zeros(self.size + 1, dtype=np.int64)
         for part in np.array_split(rng.permutation(len(xs)), max(len(xs) // batch, 1)):
             x, y = xs[part], ys[part]
-            tables = self.tables()
-            weights, attended = self.attend(x, tables)
-            gates = self.mixture(x, attended)
-            blame = gates * self.experts[y]
-            blame /= np.maximum(blame.sum(-1, keepdims=True), 1e-30)
-            weight = np.where(y >= 0, self.left[np.minimum(x[:, STRIDE:], self.size - 1)], 0)
-            push = (blame - gates) * (weight / max(weight.sum(), 1e-9))[..., None]
-            for name, change in self.gradients(x, weights, attended, tables, push).items():
-                moments[name] = 0.95 * moments[name] + 0.05 * change ** 2
-                getattr(self, name)[...] += rate * change / (np.sqrt(moments[name]) + 1e-6)
+            ids = np.flatnonzero(np.bincount(x.ravel(), minlength=self.size + 1))
+            place[ids] = np.arange(len(ids))
+            moments["steps"] += 1
+            away = np.float32(0.95) ** (moments["steps"] - moments["met"][ids])[:, None].astype(np.float32)
+            moments["met"][ids] = moments["steps"]
+            for name, change in self.gradients(x, y, ids, place[x]).items():
+                rows, kept = (ids, away) if name == "embed" else (slice(None), 0.95)
+                squares = kept * moments[name][rows] + 0.05 * change ** 2
+                moments[name][rows] = squares
+                getattr(self, name)[rows] += rate * change / (np.sqrt(squares) + 1e-6)
         used = np.full(len(self.rows()), len(xs))
         used[:self.size + 1] = np.bincount(xs.ravel(), minlength=self.size + 1)
         return used
@@ -192,27 +200,39 @@ class AttentionModel:
             own += rows[:own.size // WIDTH].reshape(own.shape)
             rows = rows[own.size // WIDTH:]
 
-    def gradients(self, x, weights, attended, tables, push) -> dict[str, np.ndarray]:
-        """Gradients of the attention's parameters; ``push`` is the wanted change of the mixture's logits."""
-        new, real = x[:, STRIDE:], (x != self.size)[:, None]
-        d_attended = push @ self.seen.T
-        share = weights * real
-        share /= np.maximum(share.sum(-1, keepdims=True), 1e-30)
-        d_values = np.matmul(share.transpose(0, 2, 1), d_attended)
-        d_scores = share * (np.matmul(d_attended, tables[2][x][..., :-1].transpose(0, 2, 1)) - (d_attended * attended).sum(-1, keepdims=True))
-        d_query = np.matmul(d_scores, tables[1][x]) * WIDTH ** -0.5
-        d_key = np.matmul(d_scores.transpose(0, 2, 1), tables[0][new])
+    def gradients(self, x: np.ndarray, y: np.ndarray, ids: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the attention's parameters over some windows.
+
+        ``ids`` are the distinct ids of ``x``, and ``place`` says where each id of ``x`` stands
+        among them; embeddings get one row for each of them.
+        """
+        weights, attended, total, (query, key, value) = self.attend(place, self.tables(ids))
+        gates = self.mixture(x, attended)
+        weight = np.where(y >= 0, self.left[np.minimum(x[:, STRIDE:], self.size - 1)], 0)[..., None]
+        weight /= max(weight.sum(), 1e-9)
+        push = self.experts.take(y, 0, mode="wrap")  # becomes the wanted change of the mixture's logits
+        push *= weight / np.maximum(np.einsum("wsk,wsk->ws", gates, push), 1e-30)[..., None]
+        push -= weight
+        push *= gates
+
+        d_attended = push @ self.seen.T / total
+        d_scores = np.matmul(np.concatenate([d_attended, -np.einsum("wsk,wsk->ws", d_attended, attended)[..., None]], -1), value.transpose(0, 2, 1))
+        d_scores *= weights
+        d_query = np.matmul(d_scores, key) * WIDTH ** -0.5
+        d_window = np.concatenate([np.matmul(d_scores.transpose(0, 2, 1), query), np.matmul(weights.transpose(0, 2, 1), d_attended)], -1)
 
         def flat(a: np.ndarray) -> np.ndarray:
             return a.reshape(-1, a.shape[-1])
 
-        before, after = flat(self.embed[x]), flat(self.embed[new])
-        d_embed = flat(d_key @ self.key.T + d_values @ self.value.T)
-        d_embed.reshape(*x.shape, -1)[:, STRIDE:] += d_query @ self.query.T
-        embed = np.stack([np.bincount(x.ravel(), d_embed[:, k], self.size + 1) for k in range(WIDTH)], 1)
-        embed[-1] = 0
-        return {"seen": flat(attended).T @ flat(push), "query": after.T @ flat(d_query), "key": before.T @ flat(d_key),
-                "value": before.T @ flat(d_values), "embed": embed.astype(np.float32)}
+        before = self.embed.take(x, 0)
+        d_key, d_value = np.hsplit(flat(before).T @ flat(d_window), 2)
+        d_embed = d_window @ np.vstack([self.key.T, self.value.T])
+        d_embed[:, STRIDE:] += d_query @ self.query.T
+        embed = np.zeros(len(ids) * WIDTH, dtype=np.float32)
+        np.add.at(embed, (place[..., None] * WIDTH + np.arange(WIDTH)).ravel(), d_embed.ravel())
+        embed = embed.reshape(-1, WIDTH)
+        embed[ids == self.size] = 0
+        return {"seen": flat(attended).T @ flat(push), "query": flat(before[:, STRIDE:]).T @ flat(d_query), "key": d_key, "value": d_value, "embed": embed}
 
     def score(self, texts: list[np.ndarray], tables: tuple[np.ndarray, ...], windows: int = 2048) -> np.ndarray:
         """Base-10 log probability of each text, its end included."""
@@ -221,7 +241,7 @@ class AttentionModel:
         for at in range(0, len(x), windows):
             part, after = x[at:at + windows], y[at:at + windows]
             gates = self.mixture(part, self.attend(part, tables)[1])
-            found = np.einsum("wsk,wsk->ws", gates, self.experts[after])
+            found = np.einsum("wsk,wsk->ws", gates, self.experts.take(after, 0, mode="wrap"))
             last = np.minimum(part[:, STRIDE:], self.size - 1)
             pairs = last * self.size + after
             slots = self.slots(pairs)
@@ -355,18 +375,31 @@ def _baseline(docs: DataFrame, counts: DataFrame, total: int, distinct: int) ->
                     (F.col("base") + F.coalesce(F.col("more_base") / F.col("rows"), F.lit(0.0))).alias("base_score")))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], path: str, many: int = 256) -> Iterator[list[np.ndarray]]:
-    """Ids of the texts in the first column, ``many`` texts at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, many):
-            yield [np.frombuffer(i, "<u4").astype(np.int64) for i in encoder(path).encode(batch.column(0).slice(at, many).to_pylist())]
+def with_ids(texts: DataFrame, path: str, size: int) -> DataFrame:
+    """``texts`` with the ``ids`` of each ``body`` in its place, packed in the least integers that hold ``size``; known ids stay."""
+    if "ids" in texts.columns:
+        return texts
+    kept = [c for c in texts.columns if c != "body"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(encoder(path).encode_one(body.as_py()), "<u4").astype(np.min_scalar_type(size)).tobytes() for body in batch.column("body")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(ids, pa.binary())], [*kept, "ids"])
+
+    return texts.mapInArrow(encode, ", ".join([*(f"{n} {t}" for n, t in texts.dtypes if n != "body"), "ids binary"]))
+
+
+def _unpacked(column: pa.Array, size: int, many: int = 256) -> Iterator[list[np.ndarray]]:
+    """Ids of the texts in a column that ``with_ids`` made, ``many`` texts at a time."""
+    for at in range(0, len(column), many):
+        yield [np.frombuffer(i.as_py(), np.min_scalar_type(size)).astype(np.int64) for i in column.slice(at, many)]
 
 
 def neighbour_counts(texts: DataFrame, path: str, size: int) -> DataFrame:
     """``pair`` (first * size + second) and ``times`` of all neighbouring ids in the texts, across words too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        for ids in _encoded(batches, path):
+        for ids in (ids for batch in batches for ids in _unpacked(batch.column(0), size)):
             pairs, times = neighbours(ids, size)
             held, place = np.unique(np.concatenate([held, pairs]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times])).astype(np.int64)
@@ -375,7 +408,7 @@ def neighbour_counts(texts: DataFrame, path: str, size: int) -> DataFrame:
                 held, counts = held[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], ["pair", "times"])
 
-    summed = texts.select("body").mapInArrow(count, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
+    summed = with_ids(texts, path, size).select("ids").mapInArrow(count, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
     return persist_result(summed.sortWithinPartitions("pair"), "neighbour-counts")
 
 
@@ -401,23 +434,24 @@ def fit_mixture(model: AttentionModel, pairs: DataFrame, rounds: int = ROUNDS) -
 
 def fit_attention(model: AttentionModel, texts: DataFrame, path: str, passes: int = PASSES) -> None:
     """Gradient descent over all windows of all texts; tasks learn side by side and their changes are averaged."""
+    texts = with_ids(texts, path, model.size).select("ids")
     for turn in range(passes):
         start = texts.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             own, before = copy.deepcopy(start.value), start.value.rows()
             rng, moments, used = np.random.default_rng(turn), own.moments(), np.zeros(len(before))
-            for ids in _encoded(batches, path):
+            for ids in (ids for batch in batches for ids in _unpacked(batch.column(0), own.size)):
                 used += own.descend(ids, rng, moments)
             return np.hstack([(own.rows() - before) * used[:, None], used[:, None]])
 
-        found = _sum_over_tasks(texts.select("body"), learn, len(model.rows()), WIDTH + 1)
+        found = _sum_over_tasks(texts, learn, len(model.rows()), WIDTH + 1)
         model.change(found[:, :-1] / np.maximum(found[:, -1:], 1))
         start.destroy()
 
 
 def train_model(texts: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
-    """A model of the training texts (``body``) with the given word counts."""
+    """A model of the training texts (``body`` or ``ids``) with the given word counts."""
     size = encoder(path).tokenizer.get_vocab_size()
     ids, pairs, times = subword_counts(counts.where(F.length("word") > 0), path, size)
     many = texts.count()
@@ -442,17 +476,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     counts = persist_result(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     base = persist_result(_baseline(rows, counts, total, distinct), "baseline-scores")
-    model = docs.sparkSession.sparkContext.broadcast(train_model(texts, counts, path))
+    size = encoder(path).tokenizer.get_vocab_size()
+    encoded = persist_result(with_ids(rows, path, size), "text-ids")
+    model = docs.sparkSession.sparkContext.broadcast(train_model(encoded.where("learn"), counts, path))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = model.value.tables()
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                ids = [np.frombuffer(i, "<u4") for i in encoder(path).encode(part.column(2).to_pylist())]
-                scores = pa.array(model.value.score(ids, tables))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), scores], ["id", "key", "score"])
+            scores = [model.value.score(ids, tables) for ids in _unpacked(batch.column(2), size, 64)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.empty(0), *scores]))], ["id", "key", "score"])
 
-    scored = rows.select("id", "key", "body").mapInArrow(score, "id bigint, key bigint, score double")
+    scored = encoded.select("id", "key", "ids").mapInArrow(score, "id bigint, key bigint, score double")
     return (scored.join(base.withColumnsRenamed({"id": "b_id", "key": "b_key"}), F.col("id").eqNullSafe(F.col("b_id")) & (F.col("key") == F.col("b_key")))
             .select("id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score"))
