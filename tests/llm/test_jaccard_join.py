@@ -1,8 +1,9 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from urbanflow.llm import jaccard_join
+from urbanflow.llm import jaccard_join, sizes
 from urbanflow.sources import tables
 
 
@@ -94,3 +95,24 @@ def test_exact_distances_move_no_full_sets(spark, monkeypatch):
     assert [df.columns for df in written] == [["id"], ["a", "b", "distance"]]
     plan = written[1]._jdf.queryExecution().optimizedPlan().toString().split("\n")
     assert all("Python" not in line for line in plan[2:])  # sets are made after the last join
+
+
+def test_python_gets_few_texts_at_once(spark, monkeypatch):
+    setting, write, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", jaccard_join.persist_result, []
+    before = spark.conf.get(setting)
+
+    def watched(df, name):
+        seen.append(int(spark.conf.get(setting)))
+        return write(df, name)
+
+    monkeypatch.setattr(jaccard_join, "persist_result", watched)
+    docs = spark.createDataFrame([(i, f"one two three four five six {i % 2}") for i in range(6)], "doc_id bigint, text string")
+    assert {r.component for r in jaccard_join.near_duplicate_groups(docs).collect()} == {0, 1}
+    assert seen and max(seen) <= sizes.BATCH_ROWS and spark.conf.get(setting) == before
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    with sizes.small_batches(spark, 4):
+        assert sorted(r.rows for r in spark.range(0, 10, 1, 1).mapInArrow(count, "rows bigint").collect()) == [2, 4, 4]

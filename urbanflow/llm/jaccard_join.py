@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanflow.llm.sizes import broadcast_known
+from urbanflow.llm.sizes import broadcast_known, small_batches
 from urbanflow.sources.tables import LatestTable, persist_result
 
 SHINGLE = 5
@@ -170,8 +170,8 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of each small region whose lower bounds allow a link; one of them is not linked to the pivot."""
     for batch in batches:
         found = set()
-        for region in batch.column(0).to_pylist():
-            region.sort(key=lambda p: p["n"])
+        for members in batch.column(0):
+            region = sorted(members.as_py(), key=lambda p: p["n"])
             ids, n, far, linked, component = (np.array([p[c] for p in region]) for c in ("id", "n", "far", "linked", "component"))
             until = np.searchsorted(3 * n, 4 * n, side="right")
             parts, start, counts = 0, 0, None
@@ -300,12 +300,13 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id``, set size ``n``, ``component`` and the number of rows with an equal set, ``copies``."""
     plain = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
-    points = persist_result(_points(plain), "points")
-    sets = persist_result(points.where("n > 0 and id is not null").groupBy("digest")
-                          .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
-    firsts = sets.select(F.col("first").alias("id"), "digest")
-    one_each = points.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id"])
-    groups = persist_result(components(_links(plain, one_each)), "groups")
+    with small_batches(docs.sparkSession):
+        points = persist_result(_points(plain), "points")
+        sets = persist_result(points.where("n > 0 and id is not null").groupBy("digest")
+                              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
+        firsts = sets.select(F.col("first").alias("id"), "digest")
+        one_each = points.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id"])
+        groups = persist_result(components(_links(plain, one_each)), "groups")
     found = sets.join(groups, sets["first"] == groups["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"), "copies")
     alone = F.when(F.col("n") == 0, F.col("id"))
