@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from urbanflow.operators.ranking import seeded_hash
 from urbanflow.plans import bikes, fleet, rides
 from urbanflow.sources.tables import read_table
 
@@ -17,6 +21,26 @@ def test_uniform_sample_is_exact_distinct_and_repeatable(spark, root_odd):
     assert set(got) != {tuple(r) for r in rides.uniform_sample(spark, root_odd, seed=7).collect()}
 
 
+def test_monthly_sample_numbers_only_the_lowest_draws(spark, monkeypatch):
+    # Made-up trips: a large, a small and a tiny month, trips without a start, and corrections that move a trip to another month.
+    starts = [datetime(2024, 1, 5)] * 2000 + [datetime(2024, 2, 5)] * 30 + [datetime(2024, 3, 5)] * 4 + [None] * 50
+    rows = [(f"trip {k}", start, datetime(2024, 4, 1), float(k)) for k, start in enumerate(starts)]
+    rows += [(f"trip {k}", datetime(2024, 2, 7), datetime(2024, 4, 2), None) for k in range(0, 2000, 50)]
+    cur = rides.current_versions(spark.createDataFrame(rows, "trip_id string, trip_start_timestamp timestamp_ntz, received_at timestamp_ntz, fare double"))
+    months = defaultdict(list)
+    for r in cur.withColumn("draw", seeded_hash(3, "trip_id")).collect():
+        if r["trip_start_timestamp"]:
+            months[f"{r['trip_start_timestamp']:%Y-%m}"].append((r["draw"], r["trip_id"], r["fare"]))
+    want = {(month, *trip[1:]) for month, trips in months.items() for trip in sorted(trips)[:round(len(trips) * 0.05)]}
+    numbered, number_rows = [], rides.number_rows
+    monkeypatch.setattr(rides, "number_rows", lambda df, *a, **b: (numbered.append(df.count()), number_rows(df, *a, **b))[1])
+    month = rides.year_month("trip_start_timestamp")
+    got = rides.stratified_sample(cur, month, 0.05, 3).select("_stratum", "trip_id", "fare").collect()
+    assert len(got) == len(want) == 98 + 4 and {tuple(r) for r in got} == want
+    assert numbered[0] < 0.2 * cur.count()
+    assert rides.stratified_sample(cur.where(F.col("trip_start_timestamp").isNull()), month, 0.05, 3).isEmpty()
+
+
 def test_ride_numbers_are_dense(spark, root_odd):
     got = rides.trip_id_renumbering(spark, root_odd).collect()
     ids = {r["trip_id"] for r in read_table(spark, root_odd, "ride_trips").select("trip_id").distinct().collect()}

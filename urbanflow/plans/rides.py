monthly_stratified_sample: read whole rides only where they can be drawn

Symptom: To draw 5 % of the rides, whole rows of all rides were shuffled twice, once to find the current version and once to number them within their month.
Evidence: On 0.07 GB of rides, 839 MB were written to shuffles and 918 MB read; 681 MB of the writes came from the two stages that carried whole rows.
Fix: Rides are first counted by month and range of their draw. Only trips whose draw is low enough for some month are then read whole, which the scan decides from the trip id. The report takes the size of each month from the same counts.
Effect: at 1 GB of input CPU 715 -> 243 s, shuffle 8.61 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 2615 -> 600 s, shuffle 51.57 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 9.87 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 579 -> 260 s, shuffle 8.57 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -380,22 +380,42 @@ def uniform_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed:
     return ranked.where(F.col("_rank") <= k).select("trip_id", "trip_start_timestamp", "fare")
 
 
-def stratified_sample(cur: DataFrame, strata: F.Column, fraction: float, seed: int) -> DataFrame:
-    """Exactly round-half-even(n_stratum * fraction) rows per stratum, seeded."""
-    t = cur.withColumn("_stratum", strata).withColumn("_h", seeded_hash(seed, "trip_id"))
-    sizes = t.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_n"))
+#: Bits of a draw that tell its range; more only narrow down what is read twice.
+RANGE_BITS = 10
+
+
+def stratum_sizes(cur: DataFrame, strata: F.Column, seed: int) -> DataFrame:
+    """Number of rides ``_n`` per ``_stratum`` and ``_range`` of their seeded draws; written, as it is read again."""
+    draws = cur.select(strata.alias("_stratum"), F.shiftright(seeded_hash(seed, "trip_id"), 64 - RANGE_BITS).alias("_range"))
+    return persist_result(draws.groupBy("_stratum", "_range").agg(F.count(F.lit(1)).alias("_n")), "stratum_sizes")
+
+
+def stratified_sample(cur: DataFrame, strata: F.Column, fraction: float, seed: int, sizes: DataFrame | None = None) -> DataFrame:
+    """Exactly round-half-even(n_stratum * fraction) rows per stratum, seeded.
+
+    A stratum gives its rides with the lowest draws.  ``sizes`` tell up to which range
+    these lie; a draw depends on the trip id alone, so all versions of other trips are
+    left out at the scan.
+    """
+    sizes = stratum_sizes(cur, strata, seed) if sizes is None else sizes
     frac = F.lit(str(fraction)).cast("decimal(20,10)")
-    quota = sizes.select("_stratum", F.bround(F.col("_n").cast("decimal(30,0)") * frac, 0).cast("bigint").alias("_k"))
-    ranked = number_rows(t, ["_h", "trip_id"], out="_rank", strata=["_stratum"])
+    quota = sizes.groupBy("_stratum").agg(F.sum("_n").alias("_n")).select(
+        "_stratum", F.bround(F.col("_n").cast("decimal(30,0)") * frac, 0).cast("bigint").alias("_k"))
+    up_to = F.sum("_n").over(Window.partitionBy("_stratum").orderBy("_range"))
+    last = (sizes.withColumn("_lower", up_to - F.col("_n")).join(F.broadcast(quota), "_stratum")
+            .where(F.col("_lower") < F.col("_k")).agg(F.max("_range")).first()[0])
+    t = cur.withColumn("_stratum", strata).withColumn("_h", seeded_hash(seed, "trip_id"))
+    low = t.where(F.shiftright("_h", 64 - RANGE_BITS) <= F.lit(last))
+    ranked = number_rows(low, ["_h", "trip_id"], out="_rank", strata=["_stratum"])
     return ranked.join(F.broadcast(quota), "_stratum").where(F.col("_rank") <= F.col("_k")).drop("_h", "_rank", "_k")
 
 
 def monthly_stratified_sample(spark: SparkSession, root: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """Same fraction from every calendar month with exact counts; report per month."""
-    cur = current_rides(spark, root)
-    sample = persist_result(stratified_sample(cur, year_month("trip_start_timestamp"), fraction, seed)
-                            .withColumnRenamed("_stratum", "month"), "rides_monthly_sample")
-    pop = cur.groupBy(year_month("trip_start_timestamp").alias("month")).agg(F.count(F.lit(1)).alias("population"))
+    cur, month = current_rides(spark, root), year_month("trip_start_timestamp")
+    sizes = stratum_sizes(cur, month, seed)
+    sample = persist_result(stratified_sample(cur, month, fraction, seed, sizes).withColumnRenamed("_stratum", "month"), "rides_monthly_sample")
+    pop = sizes.groupBy(F.col("_stratum").alias("month")).agg(F.sum("_n").alias("population"))
     got = sample.groupBy("month").agg(F.count(F.lit(1)).alias("sample_rows"))
     return (pop.join(got, "month", "left")
             .select("month", "population", F.coalesce("sample_rows", F.lit(0)).cast("bigint").alias("sample_rows"))
