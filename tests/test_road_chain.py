@@ -36,6 +36,8 @@ def road(spark, tmp_path_factory):
     km = 1 / 1.609344
     trips = [ride("whole way", 1, 4, 3 * km, 600), ride("quick", 1, 3, 2 * km, 10), ride("no time", 2, 3, km, None, hour=9), ride("slow", 1, 2, km, 170, off_m=90),
              ride("detour", 1, 4, 3.6 * km, 600), ride("far off", 1, 4, 3 * km, 600, off_m=160), ride("same end", 2, 2, 0.0, 60), ride("no way back", 4, 1, 3 * km, 600)]
+    # An earlier version of a ride, with other ends.
+    trips.append(ride("whole way", 2, 1, km, 90) | {"received_at": datetime(2023, 6, 1, 11)})
     rows_like(spark, read_table(spark, odd, "ride_trips"), trips).write.parquet(f"{root}/ride_trips.parquet")
     spark.createDataFrame([(k, NORTH, EAST[k]) for k in EAST], "node_id bigint, y double, x double").write.parquet(f"{root}/road_nodes.parquet")
     edges = [{"u": k, "v": k + 1, "key": key, "length": length, "highway": ["primary"], "maxspeed": ["36"]} for k in (1, 2, 3) for key, length in ((0, 1000.0), (1, 1500.0))]
@@ -68,6 +70,12 @@ def test_only_plausible_trips_are_kept(spark, road):
     assert got == {"whole way": (1, 4, 300, 3000, 3), "quick": (1, 3, 200, 2000, 2), "no time": (2, 3, 100, 1000, 1), "slow": (1, 2, 100, 1000, 1)}
 
 
+def test_current_rides_are_found_once_for_all_steps(spark, road):
+    """Routes and the trips that take them come from the written ends of the rides."""
+    files = routing.matched_trips(spark, road).inputFiles()
+    assert any("/snapped-trips-" in f for f in files) and not any("/ride_trips.parquet/" in f for f in files)
+
+
 def test_share_of_rides_within_each_snap_limit(spark, road):
     got = {r["limit_m"]: (r["kept"], r["total"]) for r in routing.snap_sensitivity_report(spark, road).collect()}
     assert got == {82: (6, 8), 100: (7, 8), 150: (7, 8), 200: (8, 8), 500: (8, 8), 1000: (8, 8)}

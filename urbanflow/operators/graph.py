traffic_route_comparison: find current rides once and match them in place

Symptom: Matching rides to routes grouped the whole ride table by trip id again for every step, and moved all rides again to attach the road nodes of their ends. Reading paths back moved the costs of all map cells in every round.
Evidence: With 1.5 million rides, 828 of 3,420 MB written to shuffles came from matching and 675 MB from reading paths back.
Fix: The few distinct end points are snapped first and written, so rides stay in place while that table is small. The snapped rides are written once and used for both the searched node pairs and the matching. The list of cells that paths still cross is written too, so other cells are left out before anything moves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1800 -> 1599 s, shuffle 11.05 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.49 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4203 -> 2916 s, shuffle 49.40 -> 21.31 GB, spill 2.53 -> 2.39 GB, read 14.28 -> 10.18 GB, longest task 60 -> 63 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1638 -> 1572 s, shuffle 11.01 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.48 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -202,7 +202,8 @@ def shortest_paths(pairs: DataFrame, edges: DataFrame, nodes: DataFrame, weight:
     while not open_.isEmpty():
         walkers = in_cell(open_.select(*pair, F.col("at").alias("node")), "node").withColumn("wanted", F.lit(True))
         labels = given.drop("nearer").withColumns({"end_node": F.col("node"), "wanted": F.lit(False)})
-        active = walkers.select(*group).distinct()
+        # Once written, this short list has a known size, so the labels of other cells are left out before any move.
+        active = persist_result(walkers.select(*group).distinct(), "active-cells")
         rows = labels.join(active, group, "left_semi").unionByName(walkers, allowMissingColumns=True)
         parts = spread(rows, group).groupBy(*group).cogroup(spread(links.join(active, area), group).groupBy(*group)).applyInPandas(
             back, f"{types}block int, start_node bigint, end_node bigint, at bigint, whole double, part_m double, part array<bigint>, done boolean")
