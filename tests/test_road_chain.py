@@ -76,6 +76,13 @@ def test_current_rides_are_found_once_for_all_steps(spark, road):
     assert any("/snapped-trips-" in f for f in files) and not any("/ride_trips.parquet/" in f for f in files)
 
 
+def test_hourly_profiles_share_one_table_of_times(spark, road):
+    profiles = routing.segment_hourly_profiles(spark, road)
+    assert {f.rsplit("/", 2)[1].rsplit("-", 1)[0] for f in profiles.inputFiles()} == {"segment-times"}
+    got = {(r["u"], r["v"], r["hour_of_day"]): (r["median_s"] and round(r["median_s"]), r["filled"]) for r in profiles.collect()}
+    assert len(got) == 3 * 24 and got[1, 2, 8] == (170, False) and got[2, 3, 8] == (150, False) and got[2, 3, 9] == (150, True)
+
+
 def test_share_of_rides_within_each_snap_limit(spark, road):
     got = {r["limit_m"]: (r["kept"], r["total"]) for r in routing.snap_sensitivity_report(spark, road).collect()}
     assert got == {82: (6, 8), 100: (7, 8), 150: (7, 8), 200: (8, 8), 500: (8, 8), 1000: (8, 8)}
